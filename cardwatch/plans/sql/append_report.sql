@@ -1,0 +1,8 @@
+scen AS (SELECT * FROM (VALUES (0, TIMESTAMP '2026-03-20 00:00:00'), (1, TIMESTAMP '2026-03-10 00:00:00')) v(k, cutoff), (SELECT CAST(NULL AS INTEGER) AS asof_order, CAST(NULL AS DATE) AS asof_date)),
+-- rules
+-- query
+SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '2026-04-01 00:00:00' AS report_dt
+FROM (SELECT event_dt, passport, fio, phone, event_type, max(n) AS n
+      FROM (SELECT k, event_dt, passport, fio, phone, event_type, count(*) AS n FROM hits GROUP BY ALL)
+      GROUP BY event_dt, passport, fio, phone, event_type) b,
+     generate_series(1, b.n)

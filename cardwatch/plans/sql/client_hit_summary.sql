@@ -1,0 +1,12 @@
+scen AS (SELECT batch_order AS k, cutoff, batch_order AS asof_order, batch_date AS asof_date FROM cutoffs WHERE cutoff IS NOT NULL),
+-- rules
+report AS (
+    SELECT event_dt, passport, fio, phone, event_type
+    FROM (SELECT event_dt, passport, fio, phone, event_type, max(n) AS n
+          FROM (SELECT k, event_dt, passport, fio, phone, event_type, count(*) AS n FROM hits GROUP BY ALL)
+          GROUP BY event_dt, passport, fio, phone, event_type) b,
+         generate_series(1, b.n)
+)
+-- query
+SELECT passport, event_type, count(*) AS hits, min(event_dt) AS first_event, max(event_dt) AS last_event
+FROM report GROUP BY passport, event_type

@@ -1,0 +1,8 @@
+scen AS (SELECT batch_order AS k, cutoff, batch_order AS asof_order, batch_date AS asof_date FROM cutoffs WHERE cutoff IS NOT NULL),
+-- rules
+-- query
+SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '2026-04-01 00:00:00' AS report_dt
+FROM (SELECT event_dt, passport, fio, phone, event_type, max(n) AS n
+      FROM (SELECT k, event_dt, passport, fio, phone, event_type, count(*) AS n FROM hits GROUP BY ALL)
+      GROUP BY event_dt, passport, fio, phone, event_type) b,
+     generate_series(1, b.n)

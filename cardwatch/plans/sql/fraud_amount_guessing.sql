@@ -1,0 +1,4 @@
+scen AS (SELECT 0 AS k, TIMESTAMP '2026-03-01 00:00:00' AS cutoff, CAST(NULL AS INTEGER) AS asof_order, CAST(NULL AS DATE) AS asof_date),
+-- rules
+-- query
+SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '2026-04-01 00:00:00' AS report_dt FROM r4

@@ -1,0 +1,4 @@
+scen AS (SELECT batch_order AS k, cutoff, batch_order AS asof_order, batch_date AS asof_date FROM cutoffs WHERE batch_date = DATE '2026-03-16'),
+-- rules
+-- query
+SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '2026-04-01 00:00:00' AS report_dt FROM hits
