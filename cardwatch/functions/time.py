@@ -17,18 +17,11 @@ def _col(c: ColumnOrName) -> Column:
 
 def parse_feed_timestamp(c: ColumnOrName) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` into a ``timestamp_ntz``; anything that
-    does not name a real calendar date and time gives null.  Built from the
-    text's parts, so no session time zone or daylight-saving gap can shift it."""
+    does not name a real calendar date and time (``2026-02-30``, ``24:00:00``,
+    other layouts) gives null.  The text is checked against the exact layout,
+    then cast without any time zone."""
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, FEED_TIMESTAMP, i).try_cast("int")
-
-    ok = c.rlike(FEED_TIMESTAMP) & (part(6) < 60)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(c.rlike(FEED_TIMESTAMP), c.try_cast("timestamp_ntz"))
 
 
 def date_from_groups(day: Column, month: Column, year: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import amount_castable, clean_amount, parse_feed_timestamp, to_amount
 from cardwatch.operators.batches import chosen_files
-from cardwatch.schemas import TRANSACTION_LIMITS
+from cardwatch.schemas import AMOUNT_TYPE, TRANSACTION_LIMITS
 
 TRANSACTION_TEXT = ["transaction_id", "card_num", "oper_type", "oper_result", "terminal"]
 TRANSACTION_RAW = [
@@ -41,13 +41,19 @@ def clean_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _problems() -> F.Column:
-    """Failed load checks of one raw transaction line, as an array of
-    ``(reason, raw_value)``; empty when the line loads."""
+def checked_transaction_lines(tagged: DataFrame) -> DataFrame:
+    """Typed transaction lines with their list of failed checks
+    (``problems``, an array of ``(reason, raw_value)``, empty when the line
+    loads).  Each parsed value is computed once in its own projection."""
+    parsed = tagged.withColumn("_cleaned", clean_amount("amount")).withColumn(
+        "_ts", parse_feed_timestamp("transaction_date")
+    )
+    castable = F.col("amount").isNull() | F.col("_cleaned").rlike(r"^[0-9]+(\.[0-9]{1,2})?$")
+    parsed = parsed.withColumn("_castable", castable)
     checks = [
-        F.when(~amount_castable("amount"), F.struct(F.lit("amount").alias("reason"), F.col("amount").alias("raw_value"))),
+        F.when(~F.col("_castable"), F.struct(F.lit("amount").alias("reason"), F.col("amount").alias("raw_value"))),
         F.when(
-            F.col("transaction_date").isNotNull() & parse_feed_timestamp("transaction_date").isNull(),
+            F.col("transaction_date").isNotNull() & F.col("_ts").isNull(),
             F.struct(F.lit("transaction_date").alias("reason"), F.col("transaction_date").alias("raw_value")),
         ),
     ]
@@ -55,23 +61,18 @@ def _problems() -> F.Column:
         checks.append(
             F.when(F.length(col) > limit, F.struct(F.lit("length").alias("reason"), F.col(col).alias("raw_value")))
         )
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
-
-
-def checked_transaction_lines(tagged: DataFrame) -> DataFrame:
-    """Typed transaction lines with their list of failed checks."""
-    return tagged.select(
+    return parsed.select(
         "source_file",
         "batch_date",
         "batch_order",
         "transaction_id",
-        parse_feed_timestamp("transaction_date").alias("transaction_date"),
-        to_amount("amount").alias("amount"),
+        F.col("_ts").alias("transaction_date"),
+        F.when(F.col("_castable"), F.col("_cleaned").try_cast(AMOUNT_TYPE)).alias("amount"),
         "card_num",
         "oper_type",
         "oper_result",
         "terminal",
-        _problems().alias("problems"),
+        F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("problems"),
     )
 
 

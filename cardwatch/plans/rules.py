@@ -31,7 +31,10 @@ from cardwatch.schemas import (
 
 # Partners of the cities rule may precede the cutoff by up to the window.
 CITY_WINDOW_SECONDS = 3600
-LOOKBACK = F.expr(f"INTERVAL {CITY_WINDOW_SECONDS} SECONDS")
+
+
+def _lookback() -> F.Column:
+    return F.expr(f"INTERVAL {CITY_WINDOW_SECONDS} SECONDS")
 
 SCENARIO_COLUMNS = ["scenario", "cutoff", "asof_order", "asof_date", "in_scope"]
 
@@ -46,7 +49,7 @@ def at_cutoffs(fact: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFrame:
     after the cutoff itself."""
     arr = F.array(*[F.struct(F.lit(i).alias("scenario"), _ts(c).alias("cutoff")) for i, c in enumerate(cutoffs)])
     x = fact.withColumn("_s", F.explode(arr)).select("*", "_s.scenario", "_s.cutoff").drop("_s")
-    x = x.where(F.col("trans_date") >= F.col("cutoff") - LOOKBACK)
+    x = x.where(F.col("trans_date") >= F.col("cutoff") - _lookback())
     return x.select(
         *fact.columns, "scenario", "cutoff",
         F.lit(None).cast("int").alias("asof_order"), F.lit(None).cast("date").alias("asof_date"),
@@ -89,7 +92,7 @@ def run_date_scenarios(fact: DataFrame, batches: DataFrame, only_order: int | No
         [(r["batch_order"], r["cutoff"], r["batch_order"], r["batch_date"]) for r in cal],
         "scenario int, cutoff timestamp_ntz, asof_order int, asof_date date",
     )
-    reach = F.to_date(F.col("trans_date") + LOOKBACK)
+    reach = F.to_date(F.col("trans_date") + _lookback())
     x = fact.withColumn("_dayc", F.least(reach, F.lit(last_day))).join(F.broadcast(day_table), "_dayc", "inner")
     lo, hi_k = F.col("load_order"), F.col("kmax")
     if only_order is not None:
@@ -97,7 +100,7 @@ def run_date_scenarios(fact: DataFrame, batches: DataFrame, only_order: int | No
     else:
         x = x.where(hi_k >= lo).withColumn("scenario", F.explode(F.sequence(lo, hi_k)))
     x = x.join(F.broadcast(calx), "scenario", "inner")
-    x = x.where(F.col("trans_date") >= F.col("cutoff") - LOOKBACK)
+    x = x.where(F.col("trans_date") >= F.col("cutoff") - _lookback())
     return x.withColumn("in_scope", F.col("trans_date") >= F.col("cutoff")).select(*out_cols)
 
 

@@ -89,6 +89,11 @@ def terminal_snapshots(staged_terminals: DataFrame):
     return unique_snapshot_rows(rows, TERMINALS)
 
 
+def local_copy(small: DataFrame) -> DataFrame:
+    """Collect a small metadata frame and re-create it locally."""
+    return small.sparkSession.createDataFrame(small.collect(), small.schema)
+
+
 class Warehouse:
     """Everything the loader derives from ``RawInputs``, as lazy DataFrames."""
 
@@ -107,7 +112,12 @@ class Warehouse:
 
     @cached_property
     def batches(self) -> DataFrame:
-        return B.batch_by_date(self.discovered)
+        """The batch manifest, one row per readable feed file.  It is
+        collected once and re-created as a local relation: it is metadata (a
+        few rows per day), it is used by every load, and a local relation
+        keeps Catalyst from re-deriving it or pushing its file-name tests onto
+        the data scans."""
+        return local_copy(B.batch_by_date(self.discovered))
 
     # -- staging ----------------------------------------------------------
     @cached_property
