@@ -579,3 +579,36 @@ def city_pairs_within_hour(spark: SparkSession, folder: str, cutoff=MONTH_START)
     rows = rules.city_rows(tx, wh.owners, wh.terminals).select(
         F.col("passport_num").alias("passport"), "trans_id", "trans_date", "city", "in_scope").distinct()
     return sequences.city_pairs(rows, "passport")
+
+
+# -- the persisted warehouse ----------------------------------------------
+
+
+def create_warehouse(spark: SparkSession, folder: str, root: str | None = None, names: dict | None = None) -> DataFrame:
+    """Create the fourteen warehouse tables (and the ledger of loaded files)
+    if absent, under ``root`` (a fresh folder below the shared folder by
+    default) and optional table names; then stage the latest bank extracts
+    into them.  Returns one row per table with its folder and row count."""
+    from cardwatch.plans.daily import WarehouseStore, seed_marks
+    from cardwatch.session import fresh_dir
+
+    store = WarehouseStore(spark, root or fresh_dir(spark, "warehouse"), names)
+    store.create_if_absent()
+    seed_marks(store)
+    raw = Warehouse.from_folder(spark, folder).raw
+    for name in BANK_DIMENSIONS:
+        extract = raw.bank(name)
+        latest = extract.agg(F.max("snapshot_date").alias("_latest"))
+        newest = extract.join(latest, extract["snapshot_date"] == latest["_latest"])
+        store.replace("stg_" + name, newest.select(*store.schema("stg_" + name).fieldNames()))
+    rows = [(t, store.path(t), store.read(t).count()) for t in [*WAREHOUSE_SCHEMAS, "loaded_files"]]
+    return spark.createDataFrame(rows, "table_name string, path string, row_count long")
+
+
+def daily_job(spark: SparkSession, folder: str, root: str | None = None, report_dt=REPORT_DT) -> DataFrame:
+    """Run the persisted daily job (see ``cardwatch.plans.daily``) against the
+    warehouse under ``root``; returns the stored report."""
+    from cardwatch.plans.daily import run_daily
+    from cardwatch.session import fresh_dir
+
+    return run_daily(spark, Warehouse.from_folder(spark, folder).raw, root or fresh_dir(spark, "warehouse"), report_dt)

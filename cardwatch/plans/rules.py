@@ -57,7 +57,8 @@ def at_cutoffs(fact: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFrame:
     )
 
 
-def run_date_scenarios(fact: DataFrame, batches: DataFrame, only_order: int | None = None) -> DataFrame:
+def run_date_scenarios(fact: DataFrame, batches: DataFrame, only_order: int | None = None,
+                       fallback_cutoff: dt.datetime | None = None) -> DataFrame:
     """Expand the fact to the run dates of a backfill: scenario ``k`` is the
     warehouse right after batch ``k`` with that date's cutoff.
 
@@ -67,9 +68,15 @@ def run_date_scenarios(fact: DataFrame, batches: DataFrame, only_order: int | No
     date) is collected, and ``kmax`` comes from a day table of one row per
     calendar day between the first and last cutoff, broadcast to the fact;
     the range is then exploded.  Dates whose cutoff no row reaches get no
-    rows, and each row usually lands in one or two dates."""
+    rows, and each row usually lands in one or two dates.  Dates before the
+    first transactions batch use ``fallback_cutoff`` (the cutoff a previous
+    run left), or are skipped when it is None."""
     spark = fact.sparkSession
-    cal = [r for r in B.resolve_cutoffs(batches).orderBy("batch_order").collect() if r["cutoff"] is not None]
+    cal = []
+    for r in B.resolve_cutoffs(batches).orderBy("batch_order").collect():
+        cutoff = r["cutoff"] if r["cutoff"] is not None else fallback_cutoff
+        if cutoff is not None:
+            cal.append({"batch_order": r["batch_order"], "batch_date": r["batch_date"], "cutoff": cutoff})
     out_cols = [*fact.columns, "scenario", "cutoff", "asof_order", "asof_date", "in_scope"]
     if not cal:
         return fact.select(
