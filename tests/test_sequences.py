@@ -73,8 +73,10 @@ def test_guessing_matches_brute_force(spark):
         amt = 10_000
         for i in range(40):
             t += dt.timedelta(seconds=rng.choice([0, 30, 60, 120, 300, 600]))
-            amt = amt - rng.choice([-500, 0, 50, 100, 300]) if rng.random() > 0.05 else None
-            amt = 10_000 if amt is None and rng.random() > 0.5 else amt
+            if rng.random() < 0.05:
+                amt = None
+            else:
+                amt = (10_000 if amt is None else amt) - rng.choice([-500, 0, 50, 100, 300])
             res = rng.choice(["REJECT", "REJECT", "SUCCESS", None])
             tid = f"{card:03d}{i:03d}"
             rows.append((0, f"C{card}", tid, t, None if amt is None else Decimal(amt), res))

@@ -56,7 +56,7 @@ def test_xlsx_cells_and_dates(spark, tmp_path):
     got = read_workbooks(spark, str(tmp_path / "wb"), (("date", "date"), ("passport", "string"))).collect()
     import datetime as dt
 
-    assert sorted((r["date"], r["passport"], r["source_file"]) for r in got) == sorted([
+    assert sorted(((r["date"], r["passport"], r["source_file"]) for r in got), key=repr) == sorted([
         (dt.date(2026, 3, 1), "1234 567890 ", "landing/passport_blacklist_01032026.xlsx"),
         (None, "0000 123456", "landing/passport_blacklist_01032026.xlsx"),
     ], key=repr)
