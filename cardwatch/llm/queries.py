@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -20,3 +21,9 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without repeated 100-byte strings."""
     kept = remove_repeated_strings(_table(spark, folder, "documents"), length=100)
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    kept = remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
