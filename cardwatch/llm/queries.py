@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.simhash_dedup import group_near_copies
 from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
 
@@ -27,3 +28,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of earlier ones."""
     kept = remove_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of each document."""
+    return group_near_copies(_table(spark, folder, "documents"), shingle=3, distance=3).drop("tag")
