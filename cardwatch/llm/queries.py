@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.decontamination import find_leaks
 from cardwatch.llm.simhash_dedup import group_near_copies
 from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
@@ -33,3 +34,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of each document."""
     return group_near_copies(_table(spark, folder, "documents"), shingle=3, distance=3).drop("tag")
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, one row for each pair."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("tag")
