@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.decontamination import find_leaks
+from cardwatch.llm.secret_scan import PATTERNS, scan_secrets
 from cardwatch.llm.simhash_dedup import group_near_copies
 from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
@@ -39,3 +40,22 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, one row for each pair."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("tag")
+
+
+def secret_digest(scanned: DataFrame) -> DataFrame:
+    """Counts, and the places of all findings as text."""
+    of = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    live = F.filter("spans", lambda s: s.live)
+    return scanned.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of(*PATTERNS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        F.size(live).cast("long").alias("n_live"),
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document and how many look live."""
+    return secret_digest(scan_secrets(_table(spark, folder, "documents")))

@@ -25,16 +25,19 @@ BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, dty
 NULL_ID = 2**63 - 1
 
 
-def keyed(documents: DataFrame) -> DataFrame:
-    """``doc`` (the id, nulls as the largest), ``tag`` and ``text`` (nulls as
-    empty) of every row.  The tag is a short hash of the text: with it, rows
-    that share an id are told apart and exactly repeated rows stay alike."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return documents.select(
+def key() -> list[Column]:
+    """``doc`` (the id, nulls as the largest) and ``tag``, a short hash of the
+    text: with it, rows that share an id are told apart and exactly repeated
+    rows stay alike."""
+    return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc"),
-        F.xxhash64(text).bitwiseAND(F.lit((1 << 20) - 1)).cast("int").alias("tag"),
-        text.alias("text"),
-    )
+        F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 20) - 1)).cast("int").alias("tag"),
+    ]
+
+
+def keyed(documents: DataFrame, *more: Column) -> DataFrame:
+    """The key and the text (nulls as empty) of every row, and ``more``."""
+    return documents.select(*key(), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
 def doc_id() -> Column:
