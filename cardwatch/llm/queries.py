@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm.decontamination import find_leaks
 from cardwatch.llm.secret_scan import PATTERNS, scan_secrets
 from cardwatch.llm.simhash_dedup import group_near_copies
+from cardwatch.llm.source_mixing import mix_sources
 from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
 
@@ -59,3 +60,8 @@ def secret_digest(scanned: DataFrame) -> DataFrame:
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in each document and how many look live."""
     return secret_digest(scan_secrets(_table(spark, folder, "documents")))
+
+
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    return mix_sources(_table(spark, folder, "documents"), weights=(1, 2, 3), most=3).drop("tag")
