@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def settled(df: DataFrame) -> DataFrame:
-    """The rows written to the cluster's checkpoint folder, so that later steps
-    survive lost executors and don't compute them again.  Only where no folder
-    is set, one below the warehouse is used."""
-    spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    return df.checkpoint()
+from cardwatch.llm.tables import settled
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm import text as tx
-from cardwatch.llm.components import settled
-
-
-def small(df: DataFrame, rows: int) -> DataFrame:
-    """A hint to broadcast the table if it has at most so many rows; larger
-    ones are left to shuffled joins."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+from cardwatch.llm.tables import settled, small
 
 
 def _words(text: str) -> Column:

@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.decontamination import find_leaks
+from cardwatch.llm.lm_scoring import score_likeness
+from cardwatch.llm.quality_classifier import learn_quality, score_quality
+from cardwatch.llm.quality_rules import judge_quality
 from cardwatch.llm.secret_scan import PATTERNS, scan_secrets
 from cardwatch.llm.simhash_dedup import group_near_copies
 from cardwatch.llm.source_mixing import mix_sources
 from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
+from cardwatch.llm.toxicity import grade_toxicity, learn_severity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +69,29 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mix_sources(_table(spark, folder, "documents"), weights=(1, 2, 3), most=3).drop("tag")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures and whether the rules together keep it."""
+    judged = judge_quality(_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of toxic language in each document."""
+    documents = _table(spark, folder, "documents")
+    return grade_toxicity(documents, learn_severity(documents, _table(spark, folder, "labels")))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learned without the held-out quarter."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = score_quality(documents, learn_quality(documents, _table(spark, folder, "labels"), ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document is like those labelled good than like all."""
+    good = _table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return score_likeness(_table(spark, folder, "documents"), good)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm import text as tx
-from cardwatch.llm.components import settled
+from cardwatch.llm.tables import settled, small
 
 #: Patterns that make a finding by themselves, with the least size of the
 #: secret part (the last group, or the whole match).
@@ -116,6 +116,7 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]", **settings) ->
         .where(F.size("_live") > 0)
         .dropDuplicates(["_doc", "_tag"])
     )
+    live = small(settled(live), 100_000)
     # from the last to the first, so that places stay right; of overlapping spans the union goes
     union = F.aggregate(
         "_live",

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm import text as tx
-from cardwatch.llm.components import connected_components, settled
+from cardwatch.llm.components import connected_components
+from cardwatch.llm.tables import settled, small
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -129,3 +130,21 @@ def group_near_copies(documents: DataFrame, shingle: int = 3, distance: int = 3,
     return prints.join(groups, "bits").select(
         tx.doc_id(), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.nullif("component", F.lit(tx.NULL_ID)).alias("component_id"), "tag"
     )
+
+
+def keep_one_of_each_group(documents: DataFrame, broadcast_rows: int = 1_000_000, **settings) -> DataFrame:
+    """The documents, all columns, with only the first of each group of near
+    copies: the one with the smallest doc_id.  Exactly repeated rows count as
+    copies too."""
+    groups = settled(group_near_copies(documents, **settings).select(F.coalesce("doc_id", F.lit(tx.NULL_ID)).alias("_doc"), F.col("tag").alias("_tag"), "component_id"))
+    rows = groups.groupBy("_doc", "_tag").agg(F.count("*").alias("n"), F.first("component_id").alias("component_id"))
+    first = rows.groupBy("component_id").agg(F.min(F.struct("_doc", "_tag")).alias("first"))
+    first = first.select("first.*").withColumn("kept", F.lit(True))
+    known = rows.join(first, ["_doc", "_tag"], "left")
+    doc, tag = tx.key()
+    same = (doc == F.col("_doc")) & (tag == F.col("_tag"))
+    # rows to drop and rows that stand several times are few; the others stay where they are
+    changed = settled(known.where("kept is null or n > 1").select("_doc", "_tag", F.col("kept").isNotNull().alias("kept")))
+    alone = documents.join(small(changed, broadcast_rows), same, "left_anti")
+    several = documents.join(small(changed.where("kept"), broadcast_rows), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(several)

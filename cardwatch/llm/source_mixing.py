@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm import text as tx
-from cardwatch.llm.components import settled
+from cardwatch.llm.tables import settled
 
 
 def apportion(sizes: np.ndarray, seats: int) -> np.ndarray:
@@ -72,8 +72,8 @@ def mix_sources(
     doc_id apart), size, source_size, target (of the source) and taken.  The
     size is the number of words unless a column is given; null and empty texts
     have none.  Reruns give the same result.  Other columns are ignored; an
-    empty table gives an empty result.  Only one row per source and shard of
-    about ``shard_words`` goes through the driver.
+    empty table gives an empty result.  Only one row per source and shard goes
+    through the driver; above 100,000 shards of ``shard_words`` they get larger.
     """
     spark = documents.sparkSession
     size = F.regexp_count("text", F.lit(tx.WORD)) if size is None else size
@@ -88,6 +88,7 @@ def mix_sources(
     weight = np.array([weights[r.source] if isinstance(weights, Mapping) else weights[i % len(weights)] for i, r in enumerate(totals)], float)
     target = targets(words, weight, most)
     blocks = apportion(target, round(target.sum() / block))
+    shard_words = max(shard_words, int(words.sum()) // 100_000)
     shards = [max(r.words // shard_words, r.rows // 100_000) + 1 for r in totals]
 
     plan = spark.createDataFrame([(r.source, int(n)) for r, n in zip(totals, shards)], "name string, shards long")
