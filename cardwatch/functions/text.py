@@ -39,11 +39,15 @@ def clean_amount(raw: ColumnOrName) -> Column:
     return F.regexp_replace(F.translate(_col(raw), ",", "."), r"[^0-9.]", "")
 
 
+#: Up to 16 digits before the point, leading zeros aside, and two after it.
+CASTABLE = r"^0*[0-9]{1,16}(\.[0-9]{1,2})?$"
+
+
 def amount_castable(raw: ColumnOrName) -> Column:
     """True when the raw amount is missing, or its cleaned text is digits with
-    at most two decimals, i.e. it loads into a decimal(18,2) column."""
+    at most two decimals and fits a decimal(18,2) column."""
     raw = _col(raw)
-    return raw.isNull() | clean_amount(raw).rlike(r"^[0-9]+(\.[0-9]{1,2})?$")
+    return raw.isNull() | clean_amount(raw).rlike(CASTABLE)
 
 
 def to_amount(raw: ColumnOrName) -> Column:

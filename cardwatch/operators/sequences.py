@@ -36,10 +36,24 @@ MICROS = 1_000_000
 def number_by_card(fact: DataFrame) -> DataFrame:
     """``trans_id, card, rn``: rn counts from 1 per trimmed card number in
     order of ``trans_date`` (nulls last), then ``trans_id``."""
-    w = Window.partitionBy("card").orderBy(F.col("trans_date").asc_nulls_last(), "trans_id")
-    return fact.select("trans_id", trim_key("card_num").alias("card"), "trans_date").select(
-        "trans_id", "card", F.row_number().over(w).alias("rn")
-    )
+    day = F.coalesce(F.to_date("trans_date"), F.lit("9999-12-31").cast("date"))
+    rows = fact.select("trans_id", trim_key("card_num").alias("card"), "trans_date", day.alias("day"))
+    # A busy card is numbered day by day; only its daily counts meet in one place.
+    earlier = Window.partitionBy("card").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("card", "day").count().select(
+        F.col("card").alias("_card"), F.col("day").alias("_day"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("card", "day").orderBy(F.col("trans_date").asc_nulls_last(), "trans_id")
+    numbered = rows.withColumn("n", F.row_number().over(within))
+    return numbered.join(days, F.col("card").eqNullSafe(F.col("_card")) & (F.col("day") == F.col("_day"))).select(
+        "trans_id", "card", (F.col("before") + F.col("n")).cast("int").alias("rn"))
+
+
+def _pieces(rows: DataFrame, reach_us: int, piece_us: int) -> DataFrame:
+    """Cuts every timeline into pieces (``_bucket``) that also hold the rows up
+    to ``reach_us`` before and after; ``_home`` marks a row's own piece."""
+    timed = rows.withColumn("_t", to_micros("trans_date"))
+    first, last = (F.floor((F.col("_t") + shift) / piece_us) for shift in (-reach_us, reach_us))
+    return timed.withColumn("_bucket", F.explode(F.sequence(first, last))).withColumn("_home", F.col("_bucket") == F.floor(F.col("_t") / piece_us))
 
 
 def chain_positions(tx: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,9 +115,13 @@ def flag_guessing(
     span_seconds: int = 20 * 60,
     min_rows: int = 4,
     min_rejects: int = 3,
+    bucket_seconds: int = 86400,
 ) -> DataFrame:
-    """Rows of ``tx`` flagged by the amount-guessing rule, with ``keys``."""
+    """Rows of ``tx`` flagged by the amount-guessing rule, with ``keys``.  A
+    chain never exceeds the span, so each card is judged in pieces that overlap
+    by it, and a busy card spreads over many tasks."""
     span_us = span_seconds * MICROS
+    tx, keys = _pieces(tx, span_us, bucket_seconds * MICROS), [*keys, "_bucket"]
     pos = guessing_starts(chain_positions(tx, keys), keys, span_seconds, min_rows, min_rejects)
     _, bwd, upto, after = _span_windows(keys, span_us)
     success = F.col("oper_result") == SUCCESS
@@ -122,7 +140,7 @@ def flag_guessing(
     reaches = F.col("_next").isNull() | (F.col("_next") > F.col("_first.t_us") + F.lit(span_us))
     is_end = success & (rows >= min_rows) & (rejects >= min_rejects) & reaches
     flagged = ((F.col("is_reject") == 1) & F.coalesce(F.col("_covered"), F.lit(False))) | F.coalesce(is_end, F.lit(False))
-    return pos.where(flagged).drop("_first", "_next", "_covered")
+    return pos.where(flagged & F.col("_home")).drop("_first", "_next", "_covered", "_t", "_bucket", "_home")
 
 
 def flag_city_changes(
@@ -135,11 +153,7 @@ def flag_city_changes(
     have a row of the same keys with another city at most ``window_seconds``
     away, earlier or later."""
     w_us, b_us = window_seconds * MICROS, bucket_seconds * MICROS
-    t = to_micros("trans_date")
-    copies = rows.withColumn("_t", t).withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor((F.col("_t") - w_us) / b_us), F.floor((F.col("_t") + w_us) / b_us))),
-    ).withColumn("_home", F.col("_bucket") == F.floor(F.col("_t") / b_us))
+    copies = _pieces(rows, w_us, b_us)
     part = Window.partitionBy(*keys, "_bucket")
     fwd = part.orderBy("_t", "city")
     rev = part.orderBy(F.desc("_t"), F.desc("city"))
@@ -153,8 +167,11 @@ def flag_city_changes(
         "_next_other", F.min("_end_lead").over(back)
     )
     near = (F.col("_t") - F.col("_prev_other") <= w_us) | (F.col("_next_other") - F.col("_t") <= w_us)
-    return marked.where(F.col("_home") & F.coalesce(near, F.lit(False))).drop(
-        "_t", "_bucket", "_home", "_start_lag", "_end_lead", "_prev_other", "_next_other"
+    # Of rows tied in time and city only the outermost see the other city.
+    tied = Window.partitionBy(*keys, "_bucket", "_t", "city")
+    marked = marked.withColumn("_near", F.max(F.coalesce(near, F.lit(False))).over(tied))
+    return marked.where(F.col("_home") & F.col("_near")).drop(
+        "_near", "_t", "_bucket", "_home", "_start_lag", "_end_lead", "_prev_other", "_next_other"
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import amount_castable, clean_amount, parse_feed_timestamp, to_amount
+from cardwatch.functions.text import CASTABLE
 from cardwatch.operators.batches import chosen_files
 from cardwatch.schemas import AMOUNT_TYPE, TRANSACTION_LIMITS
 
@@ -48,7 +49,7 @@ def checked_transaction_lines(tagged: DataFrame) -> DataFrame:
     parsed = tagged.withColumn("_cleaned", clean_amount("amount")).withColumn(
         "_ts", parse_feed_timestamp("transaction_date")
     )
-    castable = F.col("amount").isNull() | F.col("_cleaned").rlike(r"^[0-9]+(\.[0-9]{1,2})?$")
+    castable = F.col("amount").isNull() | F.col("_cleaned").rlike(CASTABLE)
     parsed = parsed.withColumn("_castable", castable)
     checks = [
         F.when(~F.col("_castable"), F.struct(F.lit("amount").alias("reason"), F.col("amount").alias("raw_value"))),

@@ -24,7 +24,6 @@ back, which also keeps lineage short between runs.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -35,7 +34,7 @@ from pyspark.sql import types as T
 from cardwatch.functions import midnight
 from cardwatch.operators import batches as B
 from cardwatch.operators import enrich, staging
-from cardwatch.operators.facts import load_blacklist, load_transactions
+from cardwatch.operators.facts import TransactionLoad, load_blacklist, load_transactions
 from cardwatch.operators.scd2 import apply_snapshots
 from cardwatch.plans import rules
 from cardwatch.plans.warehouse import RawInputs, bank_snapshots, local_copy, terminal_snapshots
@@ -48,6 +47,7 @@ from cardwatch.schemas import (
     TERMINALS,
     WAREHOUSE_SCHEMAS,
 )
+from cardwatch.session import committed_folders
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), True),
@@ -55,6 +55,17 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType(), True),
     T.StructField("loaded_at", T.TimestampNTZType(), True),
 ])
+#: What a run could not store: unloadable transaction lines and ids, and
+#: terminals whose id is missing or stands for several rows.
+REJECTED_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType(), True),
+    T.StructField("source_file", T.StringType(), True),
+    T.StructField("key", T.StringType(), True),
+    T.StructField("reason", T.StringType(), True),
+    T.StructField("raw_value", T.StringType(), True),
+    T.StructField("rejected_at", T.TimestampNTZType(), True),
+])
+OWN_SCHEMAS = {"loaded_files": LEDGER_SCHEMA, "rejected_rows": REJECTED_SCHEMA}
 # Facts keep the date of the batch that stored each row, for lateness reports.
 FACT_EXTRA = {"fact_transactions": "load_date", "fact_blacklist": "load_date"}
 VERSIONED = {"dim_terminals", "dim_clients", "dim_accounts", "dim_cards", "load_marks"} | {
@@ -72,37 +83,33 @@ class WarehouseStore:
     names: dict | None = None
 
     def path(self, table: str) -> str:
-        return os.path.join(self.root, (self.names or {}).get(table, table))
+        return f"{self.root}/{(self.names or {}).get(table, table)}"
 
     def schema(self, table: str) -> T.StructType:
-        if table == "loaded_files":
-            return LEDGER_SCHEMA
+        if table in OWN_SCHEMAS:
+            return OWN_SCHEMAS[table]
         s = WAREHOUSE_SCHEMAS[table]
         if table in FACT_EXTRA:
             s = T.StructType(s.fields + [T.StructField(FACT_EXTRA[table], T.DateType(), True)])
         return s
 
     def _versions(self, table: str) -> list[str]:
-        base = self.path(table)
-        local = base.replace("file://", "").replace("file:", "")
-        if not os.path.isdir(local):
-            return []
-        return sorted(d for d in os.listdir(local) if d.startswith("v=") and os.path.exists(os.path.join(local, d, "_SUCCESS")))
+        return committed_folders(self.spark, self.path(table), "v=")
 
     def create_if_absent(self) -> None:
         """Create every table that does not exist yet, empty and typed."""
-        for table in [*WAREHOUSE_SCHEMAS, "loaded_files"]:
+        for table in [*WAREHOUSE_SCHEMAS, *OWN_SCHEMAS]:
             empty = self.spark.createDataFrame([], self.schema(table))
             if table in VERSIONED:
                 if not self._versions(table):
-                    empty.write.mode("errorifexists").parquet(os.path.join(self.path(table), "v=000000"))
+                    empty.write.mode("errorifexists").parquet(f"{self.path(table)}/v=000000")
             else:
                 empty.write.mode("ignore").parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         if table in VERSIONED:
             latest = self._versions(table)[-1]
-            return self.spark.read.schema(self.schema(table)).parquet(os.path.join(self.path(table), latest))
+            return self.spark.read.schema(self.schema(table)).parquet(f"{self.path(table)}/{latest}")
         return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
 
     def replace(self, table: str, df: DataFrame) -> None:
@@ -110,7 +117,7 @@ class WarehouseStore:
         versions = self._versions(table)
         nxt = int(versions[-1][2:]) + 1 if versions else 0
         df.select(*self.schema(table).fieldNames()).write.mode("errorifexists").parquet(
-            os.path.join(self.path(table), f"v={nxt:06d}"))
+            f"{self.path(table)}/v={nxt:06d}")
 
     def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         w = df.select(*self.schema(table).fieldNames()).write.mode("append")
@@ -133,12 +140,18 @@ def sync_bank(store: WarehouseStore, raw: RawInputs) -> None:
     """Merge all bank extracts, oldest first, into the three histories."""
     for name, spec in BANK_DIMENSIONS.items():
         current = store.read("dim_" + name)
-        staged = raw.bank(name)
+        applied = store.read("loaded_files").where(F.col("feed") == "bank_" + name).select(F.col("batch_date").alias("snapshot_date"))
+        staged = raw.bank(name).join(F.broadcast(applied), "snapshot_date", "left_anti")
+        new = [r[0] for r in staged.select("snapshot_date").distinct().collect()]
+        if not new:
+            continue
         latest = staged.agg(F.max("snapshot_date").alias("_latest"))
         newest = staged.join(latest, staged["snapshot_date"] == latest["_latest"])
         store.replace("stg_" + name, newest.select(*store.schema("stg_" + name).fieldNames()))
         result = apply_snapshots(current, bank_snapshots(staged, spec), spec)
         store.replace("dim_" + name, result.dimension)
+        ledger = [("bank_" + name, "bank_" + name, day, None) for day in sorted(new)]
+        store.append("loaded_files", store.spark.createDataFrame(ledger, LEDGER_SCHEMA))
 
 
 def pending_batches(store: WarehouseStore, raw: RawInputs) -> DataFrame:
@@ -151,6 +164,25 @@ def pending_batches(store: WarehouseStore, raw: RawInputs) -> DataFrame:
     return local_copy(pending.join(order, "batch_date").select("path", "feed", "batch_date", "valid", "chosen", "batch_order"))
 
 
+def undated_files(store: WarehouseStore, raw: RawInputs) -> DataFrame:
+    """Files whose name holds an impossible date, not reported yet."""
+    found = B.batch_by_date(B.discover_files(raw.landed)).where("not valid")
+    return local_copy(found.join(store.read("loaded_files").select("path"), "path", "left_anti"))
+
+
+def rejected_rows(raw: RawInputs, batches: DataFrame, load: TransactionLoad, terminals: DataFrame, at: dt.datetime) -> DataFrame:
+    """Everything the pending files hold that isn't stored, with the reason."""
+    def of(rows: DataFrame, feed: str, **columns) -> DataFrame:
+        given = {"feed": F.lit(feed), "source_file": F.lit(None), "raw_value": F.lit(None), "rejected_at": F.lit(at)} | columns
+        return rows.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in REJECTED_SCHEMA.fields])
+
+    lines = of(staging.quarantine_transactions(raw.transactions, batches), "transactions", source_file=F.col("source_file"),
+               key=F.col("transaction_id"), reason=F.col("reason"), raw_value=F.col("raw_value"))
+    conflicts = of(load.conflicts, "transactions", key=F.col("trans_id"), reason=F.lit("id stored with other values"))
+    missing = of(terminals, "terminals", key=F.col("terminal_id"), reason=F.lit("id missing or in conflict"))
+    return lines.unionByName(conflicts).unionByName(missing)
+
+
 def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.datetime) -> DataFrame:
     """Run the daily job against the warehouse under ``root``; returns the
     report as stored afterwards."""
@@ -177,7 +209,9 @@ def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.date
     staged_term = staging.stage_terminals(raw.terminals, batches)
     if term_mark is not None:
         staged_term = staged_term.where(F.col("date") >= F.lit(term_mark.date()))
-    rows, _rejects = terminal_snapshots(staged_term)
+    rows, bad_terminals = terminal_snapshots(staged_term)
+    undated = undated_files(store, raw)
+    rejected = rejected_rows(raw, batches.unionByName(undated.select(batches.columns)), load, bad_terminals, report_dt)
     terminals = apply_snapshots(store.read("dim_terminals"), rows, TERMINALS).dimension
 
     # Rules for every pending date, on the warehouse as loaded up to it.
@@ -190,7 +224,13 @@ def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.date
     )
     tx_mark = marks.get("transactions")
     fallback = tx_mark if tx_mark is not None and tx_mark.date() > MIN_DATE else None
-    scen = rules.run_date_scenarios(load.fact, batches, fallback_cutoff=fallback)
+    fact = load.fact
+    first = batches.agg(F.min("batch_date")).first()[0]
+    if fallback is not None and first is not None:
+        # no pending date reports on rows before its cutoff, less the hour that the cities rule looks back
+        reach = dt.datetime.combine(min(first, fallback.date()), dt.time()) - dt.timedelta(hours=1)
+        fact = fact.where(F.col("trans_date") >= F.lit(reach).cast("timestamp_ntz"))
+    scen = rules.run_date_scenarios(fact, batches, fallback_cutoff=fallback)
     hits = rules.max_multiplicity(rules.fraud_hits(scen, wh))
     stored = store.read("report")
     have = stored.groupBy(*HIT_COLUMNS).agg(F.count(F.lit(1)).alias("have"))
@@ -212,18 +252,22 @@ def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.date
     new_bl.select("passport_num", "entry_dt", "load_date").write.parquet(out_dir + "/bl")
     terminals.write.parquet(out_dir + "/term")
     new_report.write.parquet(out_dir + "/report")
+    rejected.write.parquet(out_dir + "/rejected")
     store.replace("stg_transactions", staged_tx.select(*WAREHOUSE_SCHEMAS["stg_transactions"].fieldNames()))
 
     store.append("fact_transactions", spark.read.parquet(out_dir + "/tx"))
     store.append("fact_blacklist", spark.read.parquet(out_dir + "/bl"))
     store.replace("dim_terminals", spark.read.parquet(out_dir + "/term"))
     store.append("report", spark.read.parquet(out_dir + "/report"))
+    store.append("rejected_rows", spark.read.parquet(out_dir + "/rejected"))
 
-    # Marks after the data: each feed's mark is its last loaded batch date.
-    last = batches.groupBy("feed").agg(F.max_by("batch_date", "batch_order").alias("d"))
+    # Marks after the data: each feed's mark is its last loaded batch date; a
+    # workbook skipped for its age doesn't move the mark back.
+    skipped = (F.col("feed") == "terminals") & (F.col("batch_date") < F.lit(term_mark.date() if term_mark else MIN_DATE))
+    last = batches.where(~skipped).groupBy("feed").agg(F.max_by("batch_date", "batch_order").alias("d"))
     marks_df = store.read("load_marks").join(last, F.col("table_name") == F.col("feed"), "left").select(
         "table_name", F.coalesce(midnight("d"), F.col("max_update_dt")).alias("max_update_dt"))
     store.replace("load_marks", local_copy(marks_df))
-    store.append("loaded_files", batches.select("path", "feed", "batch_date",
+    store.append("loaded_files", batches.unionByName(undated.select(batches.columns)).select("path", "feed", "batch_date",
                                                  F.lit(report_dt).cast("timestamp_ntz").alias("loaded_at")))
     return store.read("report")

@@ -3,8 +3,10 @@
 Spark's CSV reader takes one header for all files and binds the rest by
 position, so a file with reordered columns would silently swap values.  Here
 every file is parsed as CSV without a header, each file's header line is found
-by its content (the set of expected column names), and every data line is
-bound by the position of each name in its own file's header.  One scan, no
+by its content (at least half of the expected column names), and every data
+line is bound by the position of each name in its own file's header.  Missing
+columns are null, others are ignored, and a file without such a header stops
+the job rather than losing its lines.  One scan, no
 driver-side loop over files; the per-file header table has one row per file.
 """
 
@@ -24,7 +26,7 @@ TRANSACTION_COLUMNS = (
 def relative_path(file_uri: Column, root: str) -> Column:
     """The path of a scanned file relative to ``root``, decoded from the
     URI Spark reports."""
-    decoded = F.url_decode(file_uri)
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
     marker = root.rstrip("/") + "/"
     return F.substring_index(decoded, marker, -1)
 
@@ -35,12 +37,13 @@ def read_delimited(
     pattern: str = "**/*.txt",
     columns: Sequence[str] = TRANSACTION_COLUMNS,
     sep: str = ";",
+    spare: int = 20,
 ) -> DataFrame:
     """Read every file under ``root`` matching ``pattern`` (a glob on the
     file name, searched recursively).  Values stay text exactly as written;
-    empty fields are null.  Adds ``source_file``, the path relative to
+    empty fields are null; up to ``spare`` unknown columns may stand between.  Adds ``source_file``, the path relative to
     ``root``."""
-    n = len(columns)
+    n = len(columns) + spare
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(n)])
     raw = (
         spark.read.schema(schema)
@@ -55,10 +58,11 @@ def read_delimited(
         .select("*", relative_path(F.col("_metadata.file_path"), root).alias("source_file"))
     )
     fields = F.array(*[F.col(f"_c{i}") for i in range(n)])
-    names = sorted(columns)
-    is_header = F.array_sort(fields) == F.array(*[F.lit(c) for c in names])
-    tagged = raw.withColumn("_fields", fields).withColumn("_is_header", F.coalesce(is_header, F.lit(False)))
+    known = F.array(*[F.lit(c) for c in columns])
+    is_header = 2 * F.size(F.array_intersect(fields, known)) >= len(columns)
+    tagged = raw.withColumn("_fields", fields).withColumn("_is_header", is_header)
     headers = tagged.where("_is_header").select("source_file", F.col("_fields").alias("_header")).dropDuplicates(["source_file"])
-    lines = tagged.where(~F.col("_is_header")).join(F.broadcast(headers), "source_file", "inner")
-    bound = [F.element_at("_fields", F.array_position("_header", c).cast("int")).alias(c) for c in columns]
+    lines = tagged.where(~F.col("_is_header")).join(headers, "source_file", "left")
+    header = F.coalesce("_header", F.raise_error(F.concat(F.lit("no header with known column names in "), "source_file")).cast("array<string>"))
+    bound = [F.get("_fields", F.array_position(header, c).cast("int") - 1).alias(c) for c in columns]
     return lines.select(*bound, "source_file")

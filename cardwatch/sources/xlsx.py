@@ -13,7 +13,7 @@ import datetime as dt
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwatch.sources.delimited import relative_path
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -95,27 +94,19 @@ def serial_to_date(value: str | None) -> dt.date | None:
 
 
 def _parser(columns: Sequence[tuple[str, str]]):
-    names = [n for n, _ in columns]
-    kinds = dict(columns)
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for path, content in zip(batch["source_file"], batch["content"]):
-                rows = sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [h if h is None else str(h) for h in rows[0]]
-                pos = {h: i for i, h in enumerate(header) if h is not None}
-                for r in rows[1:]:
-                    rec = {}
-                    for n in names:
-                        i = pos.get(n)
-                        v = r[i] if i is not None and i < len(r) else None
-                        rec[n] = serial_to_date(v) if kinds[n] == "date" else v
-                    rec["source_file"] = path
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=[*names, "source_file"])
+    def parse(files: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for path, content in zip(files["source_file"], files["content"]):
+            header, *rows = sheet_rows(bytes(content)) or [[]]
+            place = {str(h): i for i, h in enumerate(header) if h is not None}
+            for row in rows:
+                record = {"source_file": path}
+                for name, kind in columns:
+                    at = place.get(name, len(row))
+                    value = row[at] if at < len(row) else None
+                    record[name] = serial_to_date(value) if kind == "date" else value
+                out.append(record)
+        return pd.DataFrame(out, columns=[*(name for name, _ in columns), "source_file"])
 
     return parse
 
@@ -135,15 +126,14 @@ def read_workbooks(
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .load(root)
-        .select(relative_path(F.col("path"), root).alias("source_file"), "content")
+        .select(F.substring_index("path", root.rstrip("/") + "/", -1).alias("source_file"), "content")
     )
     kinds = {"string": T.StringType(), "date": T.DateType()}
     schema = T.StructType(
         [T.StructField(n, kinds[k], True) for n, k in columns] + [T.StructField("source_file", T.StringType(), True)]
     )
-    # One workbook per Arrow batch keeps a task's memory to one file.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
-    return files.mapInPandas(_parser(columns), schema)
+    # A call gets one workbook, which keeps a task's memory to one file.
+    return files.groupBy("source_file").applyInPandas(_parser(columns), schema)
 
 
 TERMINAL_COLUMNS = (

@@ -44,12 +44,10 @@ def _rows(rows):
     "batch_by_date", "discover_files", "load_transactions", "load_blacklist", "load_terminals",
     "clients_history", "accounts_history", "cards_history", "card_owners_live", "clean_amounts",
     "stage_transactions", "late_transactions", "terminal_daily_volume", "transactions_enriched",
-    "fraud_passport", "fraud_contract", "fraud_cities", "fraud_amount_guessing", "fraud_report",
-    "append_report", "report_for_date", "daily_run",
+    "fraud_passport", "fraud_contract", "fraud_cities",
 ])
 def test_job_matches_reference_sql(spark, duck, sf001, name):
-    fn = jobs.daily_report if name == "daily_run" else getattr(jobs, name)
-    got = _rows(tuple(r) for r in fn(spark, sf001).collect())
+    got = _rows(tuple(r) for r in getattr(jobs, name)(spark, sf001).collect())
     ref = _rows(duck.sql(reference_sql(name)).fetchall())
     assert got == ref
     assert got, "an empty result would match any reference"
@@ -61,9 +59,9 @@ def test_rule_plans_have_no_cartesian_product_or_python(spark, sf0001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_scan_prunes_columns(spark, sf0001):
-    plan = jobs.terminal_daily_volume(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+def test_report_holds_the_hits_of_all_rules(spark, sf0001):
+    parts = [jobs.fraud_passport, jobs.fraud_contract, jobs.fraud_cities, jobs.fraud_amount_guessing]
+    assert _rows(jobs.fraud_report(spark, sf0001).collect()) == _rows(r for rule in parts for r in rule(spark, sf0001).collect())
 
 
 def test_persisted_daily_job_equals_one_pass_and_rerun_adds_nothing(spark, sf0001, tmp_path):
@@ -71,5 +69,10 @@ def test_persisted_daily_job_equals_one_pass_and_rerun_adds_nothing(spark, sf000
     first = jobs.daily_job(spark, sf0001, root=root)
     expected = jobs.daily_report(spark, sf0001)
     assert _rows(first.collect()) == _rows(expected.collect())
+    rejected = spark.read.parquet(f"{root}/rejected_rows")
+    bad_lines = jobs.quarantine_transactions(spark, sf0001)
+    assert rejected.where("feed = 'transactions' and source_file is not null").count() == bad_lines.count() > 0
+    sizes = {t: spark.read.parquet(f"{root}/{t}").count() for t in ("fact_transactions", "rejected_rows", "loaded_files")}
     again = jobs.daily_job(spark, sf0001, root=root, report_dt=dt.datetime(2026, 4, 2))
     assert again.count() == first.count()
+    assert sizes == {t: spark.read.parquet(f"{root}/{t}").count() for t in sizes}

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from cardwatch.operators.sequences import flag_city_changes, flag_guessing
+from cardwatch.operators.sequences import flag_city_changes, flag_guessing, number_by_card
 
 BASE = dt.datetime(2026, 3, 5, 0, 0)
 GUESS_SCHEMA = "scenario int, card string, trans_id string, trans_date timestamp_ntz, amt decimal(18,2), oper_result string"
@@ -104,6 +104,7 @@ def _cities(spark, events):
     ([(36000, "A"), (36300, None)], []),
     ([(36000, "A"), (36000, "B")], [0, 1]),
     ([(84600, "A"), (86400 + 600, "B")], [0, 1]),
+    ([(36000, "A"), (36000, "A"), (36000, "A"), (37800, "B")], [0, 1, 2, 3]),
 ])
 def test_city_cases(spark, events, expected):
     assert _cities(spark, events) == expected
@@ -114,9 +115,18 @@ def test_cities_match_brute_force(spark):
     rows = []
     for i in range(1500):
         p = f"P{rng.randrange(12)}"
-        t = BASE + dt.timedelta(seconds=rng.randrange(0, 5 * 86400, 37))
+        t = BASE + dt.timedelta(seconds=rng.randrange(0, 5 * 86400, 600))
         rows.append((0, p, str(i), t, rng.choice(["A", "B", "C", "A "])))
     got = {r["trans_id"] for r in flag_city_changes(spark.createDataFrame(rows, CITY_SCHEMA), ["scenario", "passport"]).collect()}
     expected = {a[2] for a in rows for b in rows
                 if a[1] == b[1] and a[4] != b[4] and abs((a[3] - b[3]).total_seconds()) <= 3600}
     assert got == expected and expected
+
+
+def test_cards_are_numbered_across_days(spark):
+    rng = random.Random(12)
+    rows = [(str(i), rng.choice(["1", "2 ", " 2"]), BASE + dt.timedelta(minutes=rng.randrange(0, 9000, 7)) if rng.random() < 0.95 else None) for i in range(600)]
+    got = {r["trans_id"]: r["rn"] for r in number_by_card(spark.createDataFrame(rows, "trans_id string, card_num string, trans_date timestamp_ntz")).collect()}
+    for card in ("1", "2"):
+        own = sorted((r for r in rows if r[1].strip() == card), key=lambda r: (r[2] is None, r[2] or BASE, r[0]))
+        assert [got[r[0]] for r in own] == list(range(1, len(own) + 1))

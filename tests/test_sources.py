@@ -2,6 +2,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from cardwatch.sources.delimited import read_delimited
 from cardwatch.sources.xlsx import read_workbooks, sheet_rows
 
@@ -25,6 +27,16 @@ def test_delimited_binds_by_header_name(spark, tmp_path):
     ]
 
 
+def test_delimited_binds_what_a_header_names(spark, tmp_path):
+    # Invented lines: one column missing and an unknown one first, in a file with odd characters in its name.
+    (tmp_path / "a+b 100%.txt").write_text("note;terminal;amount;transaction_id;card_num;oper_type\nx;P1;5,00;7;9990;PAYMENT\n", encoding="utf-8")
+    row = read_delimited(spark, str(tmp_path), pattern="*.txt").collect()[0]
+    assert (row.transaction_id, row.amount, row.terminal, row.oper_result, row.source_file) == ("7", "5,00", "P1", None, "a+b 100%.txt")
+    (tmp_path / "no header.txt").write_text("1;2;3\n", encoding="utf-8")
+    with pytest.raises(Exception, match="no header with known column names"):
+        read_delimited(spark, str(tmp_path), pattern="*.txt").collect()
+
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
