@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm import text as tx
 from cardwatch.llm.tables import labelled_sample, settled
 
 _TOKEN = re.compile(r"[^\W\d_]+")
@@ -38,7 +39,7 @@ class _WordWeights(dict):
         self.weights = weights
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = total = sum(self.weights.get(p, 0.0) for p in _parts(word))
         return total
@@ -84,7 +85,7 @@ def fit(features: np.ndarray, grades: np.ndarray, turns: int = 400, penalty: flo
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in tx.pieces(whole)):
         rows = []
         for text in batch.column("text"):
             words = _TOKEN.findall(text.as_py().lower())

@@ -13,7 +13,7 @@ def test_stages_take_effect(spark, tmp_path):
     toxic = [(400 + i, words(60) + " insult vile" * 3, "s0") for i in range(60)]
     copy, item = (500, rows[3][1] + " end", "s0"), words(40)
     leak, secret = (501, f"{words(90)} {item} {words(90)}", "s1"), (502, f"{words(90)} token = Ab3dEf6hIj", "s2")  # made up
-    odd = [(503, None, None), (504, "", "s1"), (None, words(80), "s2"), (505, words(70), "s0"), (505, words(70), "s0")]
+    odd = [(503, None, None), (504, "", "s1"), (None, words(80), "s2"), (505, words(250), "s0"), (505, words(250), "s0")]
     odd.append(odd[3])
     documents = [*rows, *toxic, copy, leak, secret, *odd]
     spark.createDataFrame([(i, t, "en", s, len(t or ""), 1) for i, t, s in documents], "doc_id long, text string, lang string, source string, n_chars long, tag int").write.parquet(f"{tmp_path}/documents.parquet")
