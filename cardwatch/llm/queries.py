@@ -39,7 +39,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of each document."""
-    return group_near_copies(_table(spark, folder, "documents"), shingle=3, distance=3).drop("tag")
+    return group_near_copies(_table(spark, folder, "documents"), shingle=3, distance=3).drop("tag", "root")
 
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:

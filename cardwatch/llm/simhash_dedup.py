@@ -101,8 +101,9 @@ def group_near_copies(documents: DataFrame, shingle: int = 3, distance: int = 3,
     """The fingerprint and the group of near copies of every document.
 
     Returns doc_id, fingerprint (16 hex digits), component_id (the smallest
-    doc_id that links lead to, the document's own included) and ``tag``, a
-    short hash of the text that tells rows with one doc_id apart.  Fingerprints
+    doc_id that links lead to, the document's own included), ``tag``, a short
+    hash of the text that tells rows with one doc_id apart, and ``root``, which
+    tells groups apart even if they share a doc_id.  Fingerprints
     link if at most ``distance`` bits differ.  Texts without words, null ones
     included, have fingerprint zero and link like any other.  A null doc_id
     counts as the largest.  Only doc_id and text are read; an empty table gives
@@ -126,9 +127,9 @@ def group_near_copies(documents: DataFrame, shingle: int = 3, distance: int = 3,
     )
     roots = nodes.join(connected_components(links), nodes.bits == F.col("node"), "left").select("bits", "doc", F.coalesce("root", "bits").alias("root"))
     smallest = roots.groupBy("root").agg(F.min("doc").alias("component"))
-    groups = roots.drop("doc").join(smallest, "root").select("bits", "component")
+    groups = roots.drop("doc").join(smallest, "root").select("bits", "component", "root")
     return prints.join(groups, "bits").select(
-        tx.doc_id(), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.nullif("component", F.lit(tx.NULL_ID)).alias("component_id"), "tag"
+        tx.doc_id(), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.nullif("component", F.lit(tx.NULL_ID)).alias("component_id"), "tag", "root"
     )
 
 
@@ -136,9 +137,9 @@ def keep_one_of_each_group(documents: DataFrame, broadcast_rows: int = 1_000_000
     """The documents, all columns, with only the first of each group of near
     copies: the one with the smallest doc_id.  Exactly repeated rows count as
     copies too."""
-    groups = settled(group_near_copies(documents, **settings).select(F.coalesce("doc_id", F.lit(tx.NULL_ID)).alias("_doc"), F.col("tag").alias("_tag"), "component_id"))
-    rows = groups.groupBy("_doc", "_tag").agg(F.count("*").alias("n"), F.first("component_id").alias("component_id"))
-    first = rows.groupBy("component_id").agg(F.min(F.struct("_doc", "_tag")).alias("first"))
+    groups = settled(group_near_copies(documents, **settings).select(F.coalesce("doc_id", F.lit(tx.NULL_ID)).alias("_doc"), F.col("tag").alias("_tag"), "root"))
+    rows = groups.groupBy("_doc", "_tag").agg(F.count("*").alias("n"), F.first("root").alias("root"))
+    first = rows.groupBy("root").agg(F.min(F.struct("_doc", "_tag")).alias("first"))
     first = first.select("first.*").withColumn("kept", F.lit(True))
     known = rows.join(first, ["_doc", "_tag"], "left")
     doc, tag = tx.key()
