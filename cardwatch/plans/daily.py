@@ -3,33 +3,30 @@ bank extracts, and append each date's new fraud hits to the report.
 
 One run:
 
-1. creates the fourteen warehouse tables if absent and seeds the load marks;
-2. merges all bank extracts into the client, account and card histories;
-3. takes the chosen files not loaded by an earlier run (the ``loaded_files``
+1. creates the warehouse tables if absent and seeds the load marks;
+2. merges the bank extracts not applied yet into the client, account and card
+   histories;
+3. takes the chosen files that no earlier run loaded (the ``loaded_files``
    ledger), oldest date first, and loads them: transactions and blacklist
    entries are appended where new, terminal workbooks merged into their
-   history (a workbook older than the terminals mark is skipped);
+   history (a workbook older than the terminals mark is skipped), and what
+   can't be stored goes to ``rejected_rows`` with the reason;
 4. evaluates the four rules for every pending date on the warehouse as loaded
-   up to that date, and appends the hits not yet in the report;
-5. writes the load marks after the data, and the ledger last.
+   up to that date, and appends the hits not yet in the report.
 
 Steps 3 and 4 are computed for all pending dates at once (see
 ``rules.run_date_scenarios``); a run with one pending date is the ordinary
-nightly case.  Every write is either an append of rows proven new or a new
-version of a whole table, so a failed or repeated run adds nothing twice.
-Rewritten tables (dimensions, marks) go to a new version folder and are read
-back, which also keeps lineage short between runs.
+nightly case.  All changes become visible together at the end (see
+``store.WarehouseStore``), so a broken run is as if it had never started.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardwatch.functions import midnight
 from cardwatch.operators import batches as B
@@ -37,237 +34,158 @@ from cardwatch.operators import enrich, staging
 from cardwatch.operators.facts import TransactionLoad, load_blacklist, load_transactions
 from cardwatch.operators.scd2 import apply_snapshots
 from cardwatch.plans import rules
+from cardwatch.plans.store import WarehouseStore
 from cardwatch.plans.warehouse import RawInputs, bank_snapshots, local_copy, terminal_snapshots
-from cardwatch.schemas import (
-    BANK_DIMENSIONS,
-    FACT_COLUMNS,
-    HIT_COLUMNS,
-    MARKED_TABLES,
-    MIN_DATE,
-    TERMINALS,
-    WAREHOUSE_SCHEMAS,
-)
-from cardwatch.session import committed_folders
-
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType(), True),
-    T.StructField("feed", T.StringType(), True),
-    T.StructField("batch_date", T.DateType(), True),
-    T.StructField("loaded_at", T.TimestampNTZType(), True),
-])
-#: What a run could not store: unloadable transaction lines and ids, and
-#: terminals whose id is missing or stands for several rows.
-REJECTED_SCHEMA = T.StructType([
-    T.StructField("feed", T.StringType(), True),
-    T.StructField("source_file", T.StringType(), True),
-    T.StructField("key", T.StringType(), True),
-    T.StructField("reason", T.StringType(), True),
-    T.StructField("raw_value", T.StringType(), True),
-    T.StructField("rejected_at", T.TimestampNTZType(), True),
-])
-OWN_SCHEMAS = {"loaded_files": LEDGER_SCHEMA, "rejected_rows": REJECTED_SCHEMA}
-# Facts keep the date of the batch that stored each row, for lateness reports.
-FACT_EXTRA = {"fact_transactions": "load_date", "fact_blacklist": "load_date"}
-VERSIONED = {"dim_terminals", "dim_clients", "dim_accounts", "dim_cards", "load_marks"} | {
-    t for t in WAREHOUSE_SCHEMAS if t.startswith("stg_")
-}
-
-
-@dataclass
-class WarehouseStore:
-    """The warehouse tables as Parquet folders under ``root``.  ``names``
-    maps a table to its folder name, so deployments can rename tables."""
-
-    spark: SparkSession
-    root: str
-    names: dict | None = None
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{(self.names or {}).get(table, table)}"
-
-    def schema(self, table: str) -> T.StructType:
-        if table in OWN_SCHEMAS:
-            return OWN_SCHEMAS[table]
-        s = WAREHOUSE_SCHEMAS[table]
-        if table in FACT_EXTRA:
-            s = T.StructType(s.fields + [T.StructField(FACT_EXTRA[table], T.DateType(), True)])
-        return s
-
-    def _versions(self, table: str) -> list[str]:
-        return committed_folders(self.spark, self.path(table), "v=")
-
-    def create_if_absent(self) -> None:
-        """Create every table that does not exist yet, empty and typed."""
-        for table in [*WAREHOUSE_SCHEMAS, *OWN_SCHEMAS]:
-            empty = self.spark.createDataFrame([], self.schema(table))
-            if table in VERSIONED:
-                if not self._versions(table):
-                    empty.write.mode("errorifexists").parquet(f"{self.path(table)}/v=000000")
-            else:
-                empty.write.mode("ignore").parquet(self.path(table))
-
-    def read(self, table: str) -> DataFrame:
-        if table in VERSIONED:
-            latest = self._versions(table)[-1]
-            return self.spark.read.schema(self.schema(table)).parquet(f"{self.path(table)}/{latest}")
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
-
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Write a new version of a rewritten table."""
-        versions = self._versions(table)
-        nxt = int(versions[-1][2:]) + 1 if versions else 0
-        df.select(*self.schema(table).fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.path(table)}/v={nxt:06d}")
-
-    def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        w = df.select(*self.schema(table).fieldNames()).write.mode("append")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.path(table))
+from cardwatch.schemas import BANK_DIMENSIONS, FACT_COLUMNS, HIT_COLUMNS, MARKED_TABLES, MIN_DATE, TERMINALS
 
 
 def seed_marks(store: WarehouseStore) -> None:
     """Give every marked table a ``1900-01-01`` mark if it has none."""
     marks = store.read("load_marks")
-    names = store.spark.createDataFrame([(t,) for t in MARKED_TABLES], "table_name string")
-    missing = names.join(marks, "table_name", "left_anti")
-    if not missing.isEmpty():
-        seeded = marks.unionByName(missing.select("table_name", F.lit(MIN_DATE).cast("timestamp_ntz").alias("max_update_dt")))
-        store.replace("load_marks", local_copy(seeded))
+    have = {r["table_name"] for r in marks.collect()}
+    missing = [(t, dt.datetime.combine(MIN_DATE, dt.time())) for t in MARKED_TABLES if t not in have]
+    if missing:
+        store.append("load_marks", store.spark.createDataFrame(missing, store.schema("load_marks")))
 
 
 def sync_bank(store: WarehouseStore, raw: RawInputs) -> None:
-    """Merge all bank extracts, oldest first, into the three histories."""
+    """Merge the bank extracts not applied yet, oldest first, into the three
+    histories, and stage the newest of them."""
+    ledger = store.read("loaded_files").where(F.col("feed").startswith("bank_")).select("feed", "batch_date").collect()
+    applied = []
     for name, spec in BANK_DIMENSIONS.items():
-        current = store.read("dim_" + name)
-        applied = store.read("loaded_files").where(F.col("feed") == "bank_" + name).select(F.col("batch_date").alias("snapshot_date"))
-        staged = raw.bank(name).join(F.broadcast(applied), "snapshot_date", "left_anti")
-        new = [r[0] for r in staged.select("snapshot_date").distinct().collect()]
-        if not new:
+        feed = "bank_" + name
+        days = {r[0] for r in raw.bank(name).select("snapshot_date").distinct().collect()} - {r.batch_date for r in ledger if r.feed == feed}
+        if not days:
             continue
-        latest = staged.agg(F.max("snapshot_date").alias("_latest"))
-        newest = staged.join(latest, staged["snapshot_date"] == latest["_latest"])
-        store.replace("stg_" + name, newest.select(*store.schema("stg_" + name).fieldNames()))
-        result = apply_snapshots(current, bank_snapshots(staged, spec), spec)
-        store.replace("dim_" + name, result.dimension)
-        ledger = [("bank_" + name, "bank_" + name, day, None) for day in sorted(new)]
-        store.append("loaded_files", store.spark.createDataFrame(ledger, LEDGER_SCHEMA))
-
-
-def pending_batches(store: WarehouseStore, raw: RawInputs) -> DataFrame:
-    """Chosen files not loaded yet, numbered by date from 1."""
-    all_batches = B.batch_by_date(B.discover_files(raw.landed))
-    ledger = store.read("loaded_files").select("path")
-    pending = all_batches.where("chosen").join(ledger, "path", "left_anti").drop("batch_order")
-    order = pending.select("batch_date").distinct().withColumn(
-        "batch_order", F.row_number().over(Window.orderBy("batch_date")))
-    return local_copy(pending.join(order, "batch_date").select("path", "feed", "batch_date", "valid", "chosen", "batch_order"))
-
-
-def undated_files(store: WarehouseStore, raw: RawInputs) -> DataFrame:
-    """Files whose name holds an impossible date, not reported yet."""
-    found = B.batch_by_date(B.discover_files(raw.landed)).where("not valid")
-    return local_copy(found.join(store.read("loaded_files").select("path"), "path", "left_anti"))
-
-
-def rejected_rows(raw: RawInputs, batches: DataFrame, load: TransactionLoad, terminals: DataFrame, at: dt.datetime) -> DataFrame:
+        extracts = raw.bank(name).where(F.col("snapshot_date").isin(*days))
+        store.replace("stg_" + name, extracts.where(F.col("snapshot_date") == max(days)))
+        store.replace("dim_" + name, apply_snapshots(store.read("dim_" + name), bank_snapshots(extracts, spec), spec).dimension)
+        applied += [(feed, feed, day, None) for day in sorted(days)]
+    if applied:
+        store.append("loaded_files", store.spark.createDataFrame(applied, store.schema("loaded_files")))
+
+
+def pending_files(store: WarehouseStore, raw: RawInputs, dates: tuple[dt.date | None, dt.date | None] = (None, None)) -> DataFrame:
+    """Files not loaded yet whose date lies between the two ``dates``, both
+    included: chosen ones, numbered by date from 1, and those whose name holds
+    an impossible date."""
+    found = B.batch_by_date(B.discover_files(raw.landed)).where("chosen or not valid").drop("batch_order")
+    for day, inside in zip(dates, (F.col("batch_date") >= F.lit(dates[0]), F.col("batch_date") <= F.lit(dates[1]))):
+        found = found if day is None else found.where(inside)
+    found = found.join(store.read("loaded_files").select("path"), "path", "left_anti")
+    order = found.where("chosen").select("batch_date").distinct().withColumn("batch_order", F.row_number().over(Window.orderBy("batch_date")))
+    return local_copy(found.join(order, "batch_date", "left").select("path", "feed", "batch_date", "valid", "chosen", "batch_order"))
+
+
+def _rejected(raw: RawInputs, files: DataFrame, load: TransactionLoad, terminals: DataFrame, at: dt.datetime, store: WarehouseStore) -> DataFrame:
     """Everything the pending files hold that isn't stored, with the reason."""
     def of(rows: DataFrame, feed: str, **columns) -> DataFrame:
         given = {"feed": F.lit(feed), "source_file": F.lit(None), "raw_value": F.lit(None), "rejected_at": F.lit(at)} | columns
-        return rows.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in REJECTED_SCHEMA.fields])
+        return rows.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in store.schema("rejected_rows").fields])
 
-    lines = of(staging.quarantine_transactions(raw.transactions, batches), "transactions", source_file=F.col("source_file"),
+    lines = of(staging.quarantine_transactions(raw.transactions, files), "transactions", source_file=F.col("source_file"),
                key=F.col("transaction_id"), reason=F.col("reason"), raw_value=F.col("raw_value"))
     conflicts = of(load.conflicts, "transactions", key=F.col("trans_id"), reason=F.lit("id stored with other values"))
     missing = of(terminals, "terminals", key=F.col("terminal_id"), reason=F.lit("id missing or in conflict"))
     return lines.unionByName(conflicts).unionByName(missing)
 
 
-def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.datetime) -> DataFrame:
-    """Run the daily job against the warehouse under ``root``; returns the
-    report as stored afterwards."""
+def load_files(store: WarehouseStore, raw: RawInputs, files: DataFrame, at: dt.datetime) -> None:
+    """Stage the pending files, append what is new to the facts, merge the
+    terminals, then set the marks and the ledger."""
+    chosen = files.where("chosen")
+    marks = {r["table_name"]: r["max_update_dt"] for r in store.read("load_marks").collect()}
+    dates = F.broadcast(B.batch_calendar(chosen).select(F.col("batch_order").alias("load_order"), F.col("batch_date").alias("load_date")))
+
+    staged = store.replace("stg_transactions", staging.staged_transactions(raw.transactions, chosen))
+    load = load_transactions(staged, existing=store.read("fact_transactions").select(*FACT_COLUMNS))
+    new = load.fact.where("load_order > 0").join(dates, "load_order").withColumn("day", F.to_date("trans_date"))
+
+    # a workbook older than the last one merged would bring old addresses back
+    current = F.col("date") >= F.lit(marks["terminals"].date())
+    terminals, bad_terminals = terminal_snapshots(store.replace("stg_terminals", staging.stage_terminals(raw.terminals, chosen)).where(current))
+    store.append("rejected_rows", _rejected(raw, files, load, bad_terminals, at, store))
+    store.append("fact_transactions", new)
+    store.replace("dim_terminals", apply_snapshots(store.read("dim_terminals"), terminals, TERMINALS).dimension)
+
+    staged = store.replace("stg_blacklist", staging.stage_blacklist(raw.blacklist, chosen))
+    entries = load_blacklist(staged, existing=store.read("fact_blacklist").select("passport_num", "entry_dt"))
+    store.append("fact_blacklist", entries.where("load_order > 0").join(dates, "load_order"))
+
+    last = {r["feed"]: r["day"] for r in chosen.groupBy("feed").agg(F.max("batch_date").alias("day")).collect()}
+    moved = [(t, max(mark, dt.datetime.combine(last.get(t, MIN_DATE), dt.time()))) for t, mark in marks.items()]
+    store.replace("load_marks", store.spark.createDataFrame(moved, store.schema("load_marks")))
+    store.append("loaded_files", files.withColumn("loaded_at", F.lit(at).cast("timestamp_ntz")))
+
+
+def _seen_from(dates: list[dt.date]) -> Column:
+    """The number of the first of the ``dates`` whose rules see a stored row."""
+    return (F.size(F.filter(F.array(*map(F.lit, dates)), lambda day: day < F.col("load_date"))) + 1).alias("load_order")
+
+
+def _lookups(store: WarehouseStore, blacklist: DataFrame, terminals: DataFrame) -> SimpleNamespace:
+    """What the rules join to transactions."""
+    dims = [store.read(t) for t in ("dim_cards", "dim_accounts", "dim_clients")]
+    return SimpleNamespace(owners=enrich.card_owners(*dims), owners_any_version=enrich.card_owners_any_version(*dims), blacklist=blacklist, terminals=terminals)
+
+
+def report_dates(store: WarehouseStore, files: DataFrame, before: dt.datetime, at: dt.datetime) -> None:
+    """Append the hits of the dates just loaded that the report lacks.
+    ``before`` is the transactions mark from before the load."""
+    chosen = files.where("chosen")
+    dates = [r["batch_date"] for r in chosen.select("batch_date").distinct().orderBy("batch_date").collect()]
+    first = dt.datetime.combine(dates[0], dt.time())
+    fact = store.read("fact_transactions")
+    cutoff = None
+    if before.date() > MIN_DATE:
+        cutoff = min(before, first)
+        # no date reports on rows before its cutoff, less the hour that the cities rule looks back
+        fact = fact.where(F.col("day") >= F.lit((cutoff - dt.timedelta(hours=1)).date()))
+    blacklist = store.read("fact_blacklist").select("passport_num", "entry_dt", _seen_from(dates))
+    tx = rules.run_date_scenarios(fact.select(*FACT_COLUMNS, _seen_from(dates)), chosen, fallback_cutoff=cutoff)
+    hits = rules.most_in_a_scenario(rules.fraud_hits(tx, _lookups(store, blacklist, store.read("dim_terminals"))))
+    have = store.read("report").groupBy(*(F.col(c).alias("_" + c) for c in HIT_COLUMNS)).agg(F.count("*").alias("have"))
+    more = hits.join(have, [F.col(c).eqNullSafe(F.col("_" + c)) for c in HIT_COLUMNS], "left").withColumn("n", F.col("n") - F.coalesce("have", F.lit(0)))
+    store.append("report", rules.with_report_dt(rules.repeated(more.where("n > 0")), at))
+
+
+def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.datetime, last: dt.date | None = None) -> DataFrame:
+    """Run the daily job against the warehouse under ``root``, for files dated
+    up to ``last`` if given; returns the report as stored afterwards."""
     store = WarehouseStore(spark, root)
     store.create_if_absent()
     seed_marks(store)
     sync_bank(store, raw)
+    before = store.read("load_marks").where("table_name = 'transactions'").first()["max_update_dt"]
+    files = pending_files(store, raw, (None, last))
+    if not files.isEmpty():
+        load_files(store, raw, files, report_dt)
+    if not files.where("chosen").isEmpty():
+        report_dates(store, files, before, report_dt)
+    store.commit()
+    return store.read("report")
 
-    batches = pending_batches(store, raw)
-    cal = B.batch_calendar(batches).select(F.col("batch_order").alias("load_order"), F.col("batch_date").alias("load_date"))
-    marks = {r["table_name"]: r["max_update_dt"] for r in store.read("load_marks").collect()}
 
-    # Facts: prior rows count as stored before every pending batch.
-    fact_old = store.read("fact_transactions")
-    staged_tx = staging.staged_transactions(raw.transactions, batches)
-    load = load_transactions(staged_tx, existing=fact_old.select(*FACT_COLUMNS))
-    new_tx = load.fact.where(F.col("load_order") > 0).join(F.broadcast(cal), "load_order")
-    bl_old = store.read("fact_blacklist")
-    bl = load_blacklist(staging.stage_blacklist(raw.blacklist, batches), existing=bl_old.select("passport_num", "entry_dt"))
-    new_bl = bl.where(F.col("load_order") > 0).join(F.broadcast(cal), "load_order")
-
-    # Terminals: skip workbooks older than the terminals mark.
-    term_mark = marks.get("terminals")
-    staged_term = staging.stage_terminals(raw.terminals, batches)
-    if term_mark is not None:
-        staged_term = staged_term.where(F.col("date") >= F.lit(term_mark.date()))
-    rows, bad_terminals = terminal_snapshots(staged_term)
-    undated = undated_files(store, raw)
-    rejected = rejected_rows(raw, batches.unionByName(undated.select(batches.columns)), load, bad_terminals, report_dt)
-    terminals = apply_snapshots(store.read("dim_terminals"), rows, TERMINALS).dimension
-
-    # Rules for every pending date, on the warehouse as loaded up to it.
-    clients, accounts, cards = store.read("dim_clients"), store.read("dim_accounts"), store.read("dim_cards")
-    wh = SimpleNamespace(
-        owners=enrich.card_owners(cards, accounts, clients),
-        owners_any_version=enrich.card_owners_any_version(cards, accounts, clients),
-        blacklist=bl,
-        terminals=terminals,
-    )
-    tx_mark = marks.get("transactions")
-    fallback = tx_mark if tx_mark is not None and tx_mark.date() > MIN_DATE else None
-    fact = load.fact
-    first = batches.agg(F.min("batch_date")).first()[0]
-    if fallback is not None and first is not None:
-        # no pending date reports on rows before its cutoff, less the hour that the cities rule looks back
-        reach = dt.datetime.combine(min(first, fallback.date()), dt.time()) - dt.timedelta(hours=1)
-        fact = fact.where(F.col("trans_date") >= F.lit(reach).cast("timestamp_ntz"))
-    scen = rules.run_date_scenarios(fact, batches, fallback_cutoff=fallback)
-    hits = rules.max_multiplicity(rules.fraud_hits(scen, wh))
-    stored = store.read("report")
-    have = stored.groupBy(*HIT_COLUMNS).agg(F.count(F.lit(1)).alias("have"))
-    want = hits.groupBy(*HIT_COLUMNS).agg(F.count(F.lit(1)).alias("want"))
-    keys = [want[c].eqNullSafe(have[c]) for c in HIT_COLUMNS]
-    cond = keys[0]
-    for k in keys[1:]:
-        cond = cond & k
-    extra = want.join(have, cond, "left").select(
-        *[want[c] for c in HIT_COLUMNS], (want["want"] - F.coalesce(have["have"], F.lit(0))).alias("n")
-    ).where("n > 0")
-    new_report = extra.select(*HIT_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one")).select(
-        *HIT_COLUMNS, F.lit(report_dt).cast("timestamp_ntz").alias("report_dt"))
-
-    # Materialise the new rows in a side folder before touching any table the
-    # plans read, then move them in with appends and new versions.
-    out_dir = store.path("_staging_" + dt.datetime.now().strftime("%Y%m%d%H%M%S%f"))
-    new_tx.select(*FACT_COLUMNS, "load_date").write.parquet(out_dir + "/tx")
-    new_bl.select("passport_num", "entry_dt", "load_date").write.parquet(out_dir + "/bl")
-    terminals.write.parquet(out_dir + "/term")
-    new_report.write.parquet(out_dir + "/report")
-    rejected.write.parquet(out_dir + "/rejected")
-    store.replace("stg_transactions", staged_tx.select(*WAREHOUSE_SCHEMAS["stg_transactions"].fieldNames()))
-
-    store.append("fact_transactions", spark.read.parquet(out_dir + "/tx"))
-    store.append("fact_blacklist", spark.read.parquet(out_dir + "/bl"))
-    store.replace("dim_terminals", spark.read.parquet(out_dir + "/term"))
-    store.append("report", spark.read.parquet(out_dir + "/report"))
-    store.append("rejected_rows", spark.read.parquet(out_dir + "/rejected"))
-
-    # Marks after the data: each feed's mark is its last loaded batch date; a
-    # workbook skipped for its age doesn't move the mark back.
-    skipped = (F.col("feed") == "terminals") & (F.col("batch_date") < F.lit(term_mark.date() if term_mark else MIN_DATE))
-    last = batches.where(~skipped).groupBy("feed").agg(F.max_by("batch_date", "batch_order").alias("d"))
-    marks_df = store.read("load_marks").join(last, F.col("table_name") == F.col("feed"), "left").select(
-        "table_name", F.coalesce(midnight("d"), F.col("max_update_dt")).alias("max_update_dt"))
-    store.replace("load_marks", local_copy(marks_df))
-    store.append("loaded_files", batches.unionByName(undated.select(batches.columns)).select("path", "feed", "batch_date",
-                                                 F.lit(report_dt).cast("timestamp_ntz").alias("loaded_at")))
-    return store.read("report")
+def true_up(spark: SparkSession, root: str, cutoff: dt.datetime, report_dt: dt.datetime) -> DataFrame:
+    """Find the hits since ``cutoff`` that no nightly run could see, because a
+    line or its partner came in a later file or midnight cut a chain, and append
+    them to the report.  Returns them with their transactions; a second call
+    finds none.
+
+    A transaction's city is the one its terminal had that day, so terminals that
+    moved later accuse nobody."""
+    store = WarehouseStore(spark, root)
+    versions = Window.partitionBy("terminal_id")
+    first = F.col("effective_from") == F.min("effective_from").over(versions)
+    terminals = store.read("dim_terminals").withColumn("effective_from", F.when(first, F.lit(MIN_DATE)).otherwise(F.col("effective_from")))
+    blacklist = store.read("fact_blacklist").withColumn("load_order", F.lit(0))
+    tx = rules.at_cutoffs(store.read("fact_transactions"), [cutoff]).withColumn("asof_date", F.to_date("trans_date"))
+    hits = rules.fraud_hits(tx, _lookups(store, blacklist, terminals), keep=("trans_id", "load_date")).drop("scenario").distinct()
+    stored = store.read("report").select(*(F.col(c).alias("_" + c) for c in HIT_COLUMNS)).distinct()
+    missed = hits.join(stored, [F.col(c).eqNullSafe(F.col("_" + c)) for c in HIT_COLUMNS], "left_anti")
+    missed = missed.withColumnRenamed("load_date", "batch_date").withColumn("arrived_late", F.col("event_dt") < midnight("batch_date"))
+    found = store.append("missed_hits", missed)
+    store.append("report", rules.with_report_dt(found.select(*HIT_COLUMNS).distinct(), report_dt))
+    store.commit()
+    return found

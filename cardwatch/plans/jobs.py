@@ -17,7 +17,8 @@ from cardwatch.functions import full_name, midnight, trim_key
 from cardwatch.operators import batches as B
 from cardwatch.operators import enrich, quality, sequences, staging
 from cardwatch.operators.enrich import live
-from cardwatch.plans import rules
+from cardwatch.plans import daily, rules
+from cardwatch.plans.store import WarehouseStore
 from cardwatch.plans.warehouse import Warehouse, bank_history
 from cardwatch.schemas import (
     BANK_DIMENSIONS,
@@ -29,6 +30,7 @@ from cardwatch.schemas import (
     TERMINAL_LIMITS,
     WAREHOUSE_SCHEMAS,
 )
+from cardwatch.session import fresh_dir
 from cardwatch.sources.tables import read_table
 
 MONTH_START = dt.datetime(2026, 3, 1)
@@ -473,6 +475,14 @@ def fraud_report(spark: SparkSession, folder: str, cutoff=MONTH_START, report_dt
     return rules.with_report_dt(rules.fraud_hits(tx, wh), report_dt)
 
 
+def report_evidence(spark: SparkSession, folder: str, cutoff=MONTH_START) -> DataFrame:
+    """Every hit of ``fraud_report`` with each transaction that raised it."""
+    wh, tx = _single(spark, folder, cutoff)
+    of = ["trans_id", "card_num", "terminal", "amt", "oper_result"]
+    hits = rules.fraud_hits(tx, wh, keep=of)
+    return hits.select("event_type", "event_dt", "passport", "fio", "phone", *of).distinct()
+
+
 def append_report(spark: SparkSession, folder: str,
                   cutoffs=(dt.datetime(2026, 3, 20), dt.datetime(2026, 3, 10)), report_dt=REPORT_DT) -> DataFrame:
     """The report after appending each cutoff's hits minus those stored."""
@@ -585,30 +595,60 @@ def city_pairs_within_hour(spark: SparkSession, folder: str, cutoff=MONTH_START)
 
 
 def create_warehouse(spark: SparkSession, folder: str, root: str | None = None, names: dict | None = None) -> DataFrame:
-    """Create the fourteen warehouse tables (and the ledger of loaded files)
-    if absent, under ``root`` (a fresh folder below the shared folder by
-    default) and optional table names; then stage the latest bank extracts
-    into them.  Returns one row per table with its folder and row count."""
-    from cardwatch.plans.daily import WarehouseStore, seed_marks
-    from cardwatch.session import fresh_dir
-
+    """Create the fourteen warehouse tables (and the job's own ones) if absent,
+    under ``root`` (a fresh folder below the shared folder by default) and
+    optional table names; then merge the bank extracts into them.  Returns one
+    row per table with its folder and row count."""
     store = WarehouseStore(spark, root or fresh_dir(spark, "warehouse"), names)
     store.create_if_absent()
-    seed_marks(store)
-    raw = Warehouse.from_folder(spark, folder).raw
-    for name in BANK_DIMENSIONS:
-        extract = raw.bank(name)
-        latest = extract.agg(F.max("snapshot_date").alias("_latest"))
-        newest = extract.join(latest, extract["snapshot_date"] == latest["_latest"])
-        store.replace("stg_" + name, newest.select(*store.schema("stg_" + name).fieldNames()))
+    daily.seed_marks(store)
+    daily.sync_bank(store, _wh(spark, folder).raw)
+    store.commit()
     rows = [(t, store.path(t), store.read(t).count()) for t in [*WAREHOUSE_SCHEMAS, "loaded_files"]]
     return spark.createDataFrame(rows, "table_name string, path string, row_count long")
 
 
+def daily_run(spark: SparkSession, folder: str, root: str | None = None, report_dt=REPORT_DT, last: dt.date | None = None) -> DataFrame:
+    """Run the daily job (see ``cardwatch.plans.daily``) once on the warehouse
+    under ``root``, a new one by default; returns the stored report."""
+    return daily.run_daily(spark, _wh(spark, folder).raw, root or fresh_dir(spark, "warehouse"), report_dt, last)
+
+
 def daily_job(spark: SparkSession, folder: str, root: str | None = None, report_dt=REPORT_DT) -> DataFrame:
-    """Run the persisted daily job (see ``cardwatch.plans.daily``) against the
-    warehouse under ``root``; returns the stored report."""
-    from cardwatch.plans.daily import run_daily
-    from cardwatch.session import fresh_dir
+    """Run the daily job twice on one stored warehouse.  The second run finds
+    nothing to load and changes no table; returns the report it leaves."""
+    root = root or fresh_dir(spark, "warehouse")
+    daily_run(spark, folder, root, report_dt)
+    return daily_run(spark, folder, root, report_dt)
+
 
-    return run_daily(spark, Warehouse.from_folder(spark, folder).raw, root or fresh_dir(spark, "warehouse"), report_dt)
+def load_daily_batch(spark: SparkSession, folder: str, batch_date=dt.date(2026, 3, 12), root: str | None = None, loaded_at=REPORT_DT) -> DataFrame:
+    """Load one date's files, without reporting, into the warehouse under
+    ``root``.  Returns for each feed how many rows were staged, added (for
+    terminals: versions opened that day) and rejected."""
+    day = _as_date(batch_date)
+    store = WarehouseStore(spark, root or fresh_dir(spark, "warehouse"))
+    store.create_if_absent()
+    daily.seed_marks(store)
+    raw = _wh(spark, folder).raw
+    files = daily.pending_files(store, raw, (day, day))
+    before = {r["feed"]: r["count"] for r in store.read("rejected_rows").groupBy("feed").count().collect()}
+    if not files.isEmpty():
+        daily.load_files(store, raw, files, loaded_at)
+    store.commit()
+    rejected = {r["feed"]: r["count"] for r in store.read("rejected_rows").groupBy("feed").count().collect()}
+    loaded = {r["feed"] for r in files.collect()}
+    of = {"transactions": ("fact_transactions", "load_date"), "terminals": ("dim_terminals", "effective_from"), "blacklist": ("fact_blacklist", "load_date")}
+    rows = []
+    for feed, (table, column) in of.items():
+        counts = [store.read("stg_" + feed).count(), store.read(table).where(F.col(column) == F.lit(day)).count()] if feed in loaded else [0, 0]
+        rows.append((day, feed, *counts, rejected.get(feed, 0) - before.get(feed, 0)))
+    return spark.createDataFrame(rows, "batch_date date, feed string, staged long, added long, rejected long")
+
+
+def month_end_true_up(spark: SparkSession, folder: str, root: str | None = None, cutoff=MONTH_START, report_dt=REPORT_DT) -> DataFrame:
+    """Bring the warehouse up to date, then find and append the hits that the
+    nightly runs missed; returns them with their transactions."""
+    root = root or fresh_dir(spark, "warehouse")
+    daily_run(spark, folder, root, report_dt)
+    return daily.true_up(spark, root, cutoff, report_dt)

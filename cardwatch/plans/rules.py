@@ -111,7 +111,8 @@ def run_date_scenarios(fact: DataFrame, batches: DataFrame, only_order: int | No
     return x.withColumn("in_scope", F.col("trans_date") >= F.col("cutoff")).select(*out_cols)
 
 
-def _hits(df: DataFrame, label: str) -> DataFrame:
+def _hits(df: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The hit columns, and those of the flagged transaction named in ``keep``."""
     return df.select(
         "scenario",
         F.col("trans_date").alias("event_dt"),
@@ -119,10 +120,12 @@ def _hits(df: DataFrame, label: str) -> DataFrame:
         "fio",
         "phone",
         F.lit(label).alias("event_type"),
+        *keep,
     )
 
 
-def passport_hits(tx: DataFrame, owners_any: DataFrame, blacklist: DataFrame, label: str = LABEL_PASSPORT) -> DataFrame:
+def passport_hits(tx: DataFrame, owners_any: DataFrame, blacklist: DataFrame, label: str = LABEL_PASSPORT,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Blacklisted or expired passport, as the rule was originally written:
     live card, any version of the account and of its client, and one row per
     blacklist entry of that version's passport with ``entry_dt <= trans_date``
@@ -141,10 +144,11 @@ def passport_hits(tx: DataFrame, owners_any: DataFrame, blacklist: DataFrame, la
             | (midnight(j["passport_valid_to"]) <= j["trans_date"])
         )
     )
-    return _hits(j.join(bl, cond, "inner"), label)
+    return _hits(j.join(bl, cond, "inner"), label, keep)
 
 
-def passport_hits_documented(tx: DataFrame, owners: DataFrame, blacklist: DataFrame, label: str = LABEL_PASSPORT) -> DataFrame:
+def passport_hits_documented(tx: DataFrame, owners: DataFrame, blacklist: DataFrame, label: str = LABEL_PASSPORT,
+                             keep: Sequence[str] = ()) -> DataFrame:
     """Blacklisted or expired passport as the rule is described: live chains
     only, one row per transaction and owner, reported when the passport's
     earliest blacklist entry is on or before the transaction or the passport
@@ -153,15 +157,15 @@ def passport_hits_documented(tx: DataFrame, owners: DataFrame, blacklist: DataFr
     t = tx.where("in_scope").withColumn("card_key", trim_key("card_num"))
     j = t.join(owners, "card_key").join(first, "passport_num", "left")
     hit = (midnight("_first_entry") <= F.col("trans_date")) | (midnight("passport_valid_to") <= F.col("trans_date"))
-    return _hits(j.where(hit), label)
+    return _hits(j.where(hit), label, keep)
 
 
-def contract_hits(tx: DataFrame, owners: DataFrame, label: str = LABEL_CONTRACT) -> DataFrame:
+def contract_hits(tx: DataFrame, owners: DataFrame, label: str = LABEL_CONTRACT, keep: Sequence[str] = ()) -> DataFrame:
     """Transactions on or after the end date of the live account's contract;
     a null end date never matches."""
     t = tx.where("in_scope").withColumn("card_key", trim_key("card_num"))
     j = t.join(owners, "card_key")
-    return _hits(j.where(midnight("valid_to") <= F.col("trans_date")), label)
+    return _hits(j.where(midnight("valid_to") <= F.col("trans_date")), label, keep)
 
 
 def city_rows(tx: DataFrame, owners: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -173,44 +177,46 @@ def city_rows(tx: DataFrame, owners: DataFrame, terminals: DataFrame) -> DataFra
 
 
 def cities_hits(tx: DataFrame, owners: DataFrame, terminals: DataFrame, label: str = LABEL_CITIES,
-                window_seconds: int = CITY_WINDOW_SECONDS) -> DataFrame:
+                window_seconds: int = CITY_WINDOW_SECONDS, keep: Sequence[str] = ()) -> DataFrame:
     """One person's transactions in different cities at most an hour apart,
     on any of their cards; the partner may precede the cutoff.  Simultaneous
     hits of one person collapse into one row."""
     rows = city_rows(tx, owners, terminals).select(
-        "scenario", "passport_num", "trans_date", "city", "fio", "phone", "in_scope"
+        "scenario", "passport_num", "trans_date", "city", "fio", "phone", "in_scope", *keep
     )
     flagged = flag_city_changes(rows, ["scenario", "passport_num"], window_seconds=window_seconds)
-    return _hits(flagged.where("in_scope"), label).distinct()
+    return _hits(flagged.where("in_scope"), label, keep).distinct()
 
 
 def guessing_hits(tx: DataFrame, owners: DataFrame, label: str = LABEL_GUESSING,
-                  span_seconds: int = 20 * 60, min_rows: int = 4, min_rejects: int = 3) -> DataFrame:
+                  span_seconds: int = 20 * 60, min_rows: int = 4, min_rejects: int = 3,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Amount-guessing bursts on live cards (see ``flag_guessing``); flagged
     rows are deduplicated on card, time and result, then joined to the live
     owners."""
     keys = owners.select("card_key").distinct()
     t = tx.where("in_scope").withColumn("card_key", trim_key("card_num")).join(keys, "card_key", "left_semi")
     flagged = flag_guessing(
-        t.select("scenario", "card_key", "trans_id", "trans_date", "amt", "oper_result"),
+        t.select(*dict.fromkeys(["scenario", "card_key", "trans_id", "trans_date", "amt", "oper_result", *keep])),
         ["scenario", "card_key"], span_seconds, min_rows, min_rejects,
-    ).select("scenario", "card_key", "trans_date", "oper_result").distinct()
-    return _hits(flagged.join(owners, "card_key"), label)
+    ).select(*dict.fromkeys(["scenario", "card_key", "trans_date", "oper_result", *keep])).distinct()
+    return _hits(flagged.join(owners, "card_key"), label, keep)
 
 
-def fraud_hits(tx: DataFrame, wh, passport_mode: str = "as_written") -> DataFrame:
+def fraud_hits(tx: DataFrame, wh, passport_mode: str = "as_written", keep: Sequence[str] = ()) -> DataFrame:
     """All four rules over expanded transactions ``tx`` of warehouse ``wh``:
-    ``scenario`` plus the hit columns, repeats kept."""
+    ``scenario`` plus the hit columns, repeats kept.  With columns of the
+    transactions in ``keep``, every flagged transaction has its own row."""
     if passport_mode == "as_written":
-        r1 = passport_hits(tx, wh.owners_any_version, wh.blacklist)
+        r1 = passport_hits(tx, wh.owners_any_version, wh.blacklist, keep=keep)
     elif passport_mode == "documented":
-        r1 = passport_hits_documented(tx, wh.owners, wh.blacklist)
+        r1 = passport_hits_documented(tx, wh.owners, wh.blacklist, keep=keep)
     else:
         raise ValueError(f"unknown passport mode {passport_mode!r}")
     return (
-        r1.unionByName(contract_hits(tx, wh.owners))
-        .unionByName(cities_hits(tx, wh.owners, wh.terminals))
-        .unionByName(guessing_hits(tx, wh.owners))
+        r1.unionByName(contract_hits(tx, wh.owners, keep=keep))
+        .unionByName(cities_hits(tx, wh.owners, wh.terminals, keep=keep))
+        .unionByName(guessing_hits(tx, wh.owners, keep=keep))
     )
 
 
@@ -218,11 +224,20 @@ def with_report_dt(hits: DataFrame, report_dt: dt.datetime) -> DataFrame:
     return hits.select(*HIT_COLUMNS, _ts(report_dt).alias("report_dt"))
 
 
-def max_multiplicity(hits: DataFrame) -> DataFrame:
-    """Appending each scenario's hits minus those already stored, compared as
-    multisets, leaves every distinct hit as often as the scenario that produced
-    it most often.  Computed directly: count per scenario, keep the maximum,
-    repeat the row that many times."""
+def most_in_a_scenario(hits: DataFrame) -> DataFrame:
+    """Each distinct hit with ``n``, how often the scenario that produced it
+    most often did."""
     counted = hits.groupBy("scenario", *HIT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    best = counted.groupBy(*HIT_COLUMNS).agg(F.max("n").alias("n"))
-    return best.select(*HIT_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one")).drop("_one")
+    return counted.groupBy(*HIT_COLUMNS).agg(F.max("n").alias("n"))
+
+
+def repeated(hits: DataFrame) -> DataFrame:
+    """Every hit ``n`` times."""
+    return hits.select(*HIT_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one")).drop("_one")
+
+
+def max_multiplicity(hits: DataFrame) -> DataFrame:
+    """What appending each scenario's hits minus those already stored, compared
+    as multisets, leaves: every distinct hit as often as the scenario that
+    produced it most often."""
+    return repeated(most_in_a_scenario(hits))

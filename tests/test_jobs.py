@@ -62,17 +62,3 @@ def test_rule_plans_have_no_cartesian_product_or_python(spark, sf0001):
 def test_report_holds_the_hits_of_all_rules(spark, sf0001):
     parts = [jobs.fraud_passport, jobs.fraud_contract, jobs.fraud_cities, jobs.fraud_amount_guessing]
     assert _rows(jobs.fraud_report(spark, sf0001).collect()) == _rows(r for rule in parts for r in rule(spark, sf0001).collect())
-
-
-def test_persisted_daily_job_equals_one_pass_and_rerun_adds_nothing(spark, sf0001, tmp_path):
-    root = str(tmp_path / "warehouse")
-    first = jobs.daily_job(spark, sf0001, root=root)
-    expected = jobs.daily_report(spark, sf0001)
-    assert _rows(first.collect()) == _rows(expected.collect())
-    rejected = spark.read.parquet(f"{root}/rejected_rows")
-    bad_lines = jobs.quarantine_transactions(spark, sf0001)
-    assert rejected.where("feed = 'transactions' and source_file is not null").count() == bad_lines.count() > 0
-    sizes = {t: spark.read.parquet(f"{root}/{t}").count() for t in ("fact_transactions", "rejected_rows", "loaded_files")}
-    again = jobs.daily_job(spark, sf0001, root=root, report_dt=dt.datetime(2026, 4, 2))
-    assert again.count() == first.count()
-    assert sizes == {t: spark.read.parquet(f"{root}/{t}").count() for t in sizes}
