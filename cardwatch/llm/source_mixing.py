@@ -52,49 +52,36 @@ def targets(sizes: np.ndarray, weights: np.ndarray, most: float) -> np.ndarray:
     return out
 
 
-def mix_sources(
-    documents: DataFrame,
-    weights: Sequence[float] | Mapping[str | None, float] = (1, 2, 3),
-    most: int = 3,
-    block: int = 20,
-    shard_words: int = 5_000_000,
-    seed: int = 42,
-    size: Column | None = None,
-) -> DataFrame:
-    """How many words of each document a mix of the sources takes.
+def _sized(documents: DataFrame, size: Column | None, seed: int, *more: Column) -> DataFrame:
+    """The key, source, size and seeded place of every row, and ``more``."""
+    size = F.regexp_count("text", F.lit(tx.WORD)) if size is None else size
+    rows = documents.select(*tx.key(), F.col("source").cast("string").alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"), *more)
+    return rows.withColumn("place", F.xxhash64(F.lit(seed), "doc", "tag"))
 
-    ``weights`` maps sources to weights, or repeats over the sources in order
-    of code points, null last.  Together they share the size of all documents;
-    no source and no document is taken more than ``most`` times.  A document is
-    taken in parts where a block ends inside it.
 
-    Returns doc_id, ``tag`` (a short hash of the text, to tell rows with one
-    doc_id apart), size, source_size, target (of the source) and taken.  The
-    size is the number of words unless a column is given; null and empty texts
-    have none.  Reruns give the same result.  Other columns are ignored; an
-    empty table gives an empty result.  Only one row per source and shard goes
-    through the driver; above 100,000 shards of ``shard_words`` they get larger.
-    """
-    spark = documents.sparkSession
-    size = F.regexp_count("text", F.lit(tx.WORD)) if size is None else size
-    place = F.xxhash64(F.lit(seed), "doc", "tag").alias("place")
-    rows = settled(documents.select(*tx.key(), F.col("source").cast("string").alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size")).select("*", place))
+def _chosen(before: Column) -> Column:
+    """Extra blocks among the first ``before`` ones of the shard."""
+    return F.floor((before * F.col("extra") + F.col("start")) / F.col("blocks"))
 
-    totals = rows.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).collect()
+
+def _place(sizes: DataFrame, rows: DataFrame, weights: Sequence[float] | Mapping[str | None, float], most: int, block: int, shard_words: int, seed: int) -> DataFrame:
+    """Plans the mix from ``sizes`` and adds to ``rows``, which are the same with
+    or without more columns, the plan of their shard, their words' places in it
+    (``from``, ``to``) and how many words the extra blocks take (``part``)."""
+    spark = rows.sparkSession
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
-    if not totals:
-        return rows.select(tx.doc_id(), "tag", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).cast("long").alias("taken"))
-    words = np.array([r.words for r in totals])
+    words = np.array([r.words for r in totals], np.int64)
     weight = np.array([weights[r.source] if isinstance(weights, Mapping) else weights[i % len(weights)] for i, r in enumerate(totals)], float)
     target = targets(words, weight, most)
     blocks = apportion(target, round(target.sum() / block))
     shard_words = max(shard_words, int(words.sum()) // 100_000)
     shards = [max(r.words // shard_words, r.rows // 100_000) + 1 for r in totals]
 
-    plan = spark.createDataFrame([(r.source, int(n)) for r, n in zip(totals, shards)], "name string, shards long")
-    rows = rows.join(plan, rows.source.eqNullSafe(F.col("name"))).withColumn("shard", F.pmod("place", "shards")).drop("name", "shards")
+    plan = F.broadcast(spark.createDataFrame([(r.source, int(n)) for r, n in zip(totals, shards)], "name string, shards long"))
+    sharded = lambda df: df.join(plan, F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", F.pmod("place", "shards")).drop("name", "shards")
     parts: dict[str | None, list] = {}
-    for r in rows.groupBy("source", "shard").agg(F.sum("size").alias("words")).orderBy("source", "shard").collect():
+    for r in sharded(sizes).groupBy("source", "shard").agg(F.sum("size").alias("words")).orderBy("source", "shard").collect():
         parts.setdefault(r.source, []).append((r.shard, r.words))
     quotas = []
     for r, goal, own in zip(totals, target, blocks):
@@ -103,21 +90,89 @@ def mix_sources(
             quota = min(quota, most * there)
             start = zlib.crc32(f"{seed} {r.source} {shard}".encode()) % there
             quotas.append((r.source, shard, r.words, float(goal), quota // there, quota % there, there, start))
-    plan = spark.createDataFrame(quotas, "name string, part long, source_size long, target double, whole long, extra long, blocks long, start long")
-
-    def chosen(before: Column) -> Column:
-        """Extra blocks among the first ``before`` ones of the shard."""
-        return F.floor((before * F.col("extra") + F.col("start")) / F.col("blocks"))
+    quota = F.broadcast(spark.createDataFrame(quotas, "name string, part_of long, source_size long, target double, whole long, extra long, blocks long, start long"))
 
     def words_before(end: str) -> Column:
         full = F.floor(F.col(end) / block)
-        return chosen(full) * block + (chosen(full + 1) - chosen(full)) * (F.col(end) - full * block)
+        return _chosen(full) * block + (_chosen(full + 1) - _chosen(full)) * (F.col(end) - full * block)
 
     order = Window.partitionBy("source", "shard").orderBy("place", "doc", "tag").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.withColumn("to", F.sum("size").over(order))
+        sharded(rows)
+        .withColumn("to", F.sum("size").over(order))
         .withColumn("from", F.col("to") - F.col("size"))
-        .join(plan, F.col("source").eqNullSafe(F.col("name")) & (F.col("shard") == F.col("part")))
-        .withColumn("taken", (F.col("whole") * F.col("size") + words_before("to") - words_before("from")).cast("long"))
-        .select(tx.doc_id(), "tag", "size", "source_size", "target", "taken")
+        .join(quota, F.col("source").eqNullSafe(F.col("name")) & (F.col("shard") == F.col("part_of")))
+        .withColumn("part", (words_before("to") - words_before("from")).cast("long"))
     )
+
+
+def mix_sources(
+    documents: DataFrame,
+    weights: Sequence[float] | Mapping[str | None, float] = (1, 2, 3),
+    most: int = 3,
+    block: int = 20,
+    shard_words: int = 5_000_000,
+    seed: int = 42,
+    size: Column | None = None,
+) -> DataFrame:
+    """How many words of each document a mix of the sources takes.
+
+    ``weights`` maps sources to weights, or repeats over the sources in order
+    of code points, null last.  Together they share the size of all documents;
+    no source and no document is taken more than ``most`` times.  A document is
+    taken in parts where a block ends inside it.
+
+    Returns doc_id, ``tag`` (a short hash of the text, to tell rows with one
+    doc_id apart), size, source_size, target (of the source) and taken.  The
+    size is the number of words unless a column is given; null and empty texts
+    have none.  Reruns give the same result.  Other columns are ignored; an
+    empty table gives an empty result.  Only one row per source and shard goes
+    through the driver; above 100,000 shards of ``shard_words`` they get larger.
+    """
+    rows = settled(_sized(documents, size, seed))
+    placed = _place(rows, rows, weights, most, block, shard_words, seed)
+    return placed.select(tx.doc_id(), "tag", "size", "source_size", "target", (F.col("whole") * F.col("size") + F.col("part")).alias("taken"))
+
+
+def take_mix(
+    documents: DataFrame,
+    weights: Sequence[float] | Mapping[str | None, float] = (1, 2, 3),
+    most: int = 3,
+    block: int = 20,
+    shard_words: int = 5_000_000,
+    seed: int = 42,
+) -> DataFrame:
+    """The text that the mix of :func:`mix_sources` takes, in words.
+
+    Returns all columns of the documents and ``taken``, the number of words in
+    the row's text.  A document taken more than once has a row for each time.
+    Where the mix takes only some blocks of it, the text has their words, with a
+    line break for what is left out between them.  ``n_chars``, if there is one,
+    follows the new text.  Documents of which nothing is taken are left out;
+    those without words stay as they are.  ``documents`` is read twice and must
+    give the same rows.
+    """
+    rows = _sized(documents, None, seed, F.struct(*documents.columns).alias("row"))
+    placed = _place(settled(rows.drop("row")), rows, weights, most, block, shard_words, seed)
+    text, start, end = F.col("row.text"), F.col("from"), F.col("to")
+    is_chosen = lambda k: _chosen(k + 1) > _chosen(k)
+
+    def passage(words: Column, k: Column) -> Column:
+        """The document's words in block ``k``, after a line break if the block before is left out."""
+        first = F.greatest(k * block, start)
+        own = F.array_join(F.slice(words, (first - start + 1).cast("int"), (F.least((k + 1) * block, end) - first).cast("int")), "")
+        return F.when((first > start) & ~is_chosen(k - 1), F.concat(F.lit("\n"), own)).otherwise(own)
+
+    held = F.filter(F.sequence(F.floor(start / block), F.floor((end - 1) / block)), is_chosen)
+    # as the variable of a function the words are split once, not for each block
+    cut = F.transform(F.array(F.regexp_extract_all(text, F.lit(f"{tx.WORD}(?:{tx.WORD_BREAKS})?"), F.lit(0))), lambda words: F.array_join(F.transform(held, lambda k: passage(words, k)), ""))[0]
+    piece = lambda text, taken: F.struct(text.alias("text"), taken.alias("taken"))
+    once = piece(text, F.col("size"))
+    some = F.when(F.col("part") == 0, F.array().cast("array<struct<text: string, taken: bigint>>")).when(F.col("part") == F.col("size"), F.array(once)).otherwise(F.array(piece(cut, F.col("part"))))
+    pieces = F.when(F.col("size") == 0, F.array(once)).otherwise(F.concat(F.array_repeat(once, F.col("whole").cast("int")), some))
+    taken = placed.select("row", F.explode(pieces).alias("piece")).select("row.*", F.col("piece.text").alias("_text"), F.col("piece.taken").alias("_taken"))
+    new = {"text": F.col("_text")}
+    if "n_chars" in documents.columns:
+        cut_short = ~F.col("_text").eqNullSafe(F.col("text"))
+        new["n_chars"] = F.when(cut_short, F.length("_text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return taken.select(*(new.get(c, F.col(c)).alias(c) for c in documents.columns), F.col("_taken").alias("taken"))

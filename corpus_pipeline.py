@@ -1,8 +1,8 @@
 """From raw documents to a training mix.
 
 Each stage takes the documents that the one before it left, judges all of them
-and passes on what it keeps, with the same columns.  The last one adds how many
-words of each document the mix takes.
+and passes on what it keeps, with the same columns.  The last one passes on the
+text that the mix takes, and how many words it has.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from cardwatch.llm import text as tx
 from cardwatch.llm.decontamination import find_leaks
 from cardwatch.llm.secret_scan import redact_secrets
 from cardwatch.llm.simhash_dedup import keep_one_of_each_group
-from cardwatch.llm.source_mixing import mix_sources
+from cardwatch.llm.source_mixing import take_mix
 from cardwatch.llm.tables import shared_folder, small
 from cardwatch.llm.toxicity import learn_severity, severity
 
@@ -46,12 +46,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds ``taken``, the words that training reads of a document, repeats
-    counted.  Documents with words of which it reads none are left out."""
-    taken = mix_sources(docs, weights=(1, 2, 3), most=3).where("taken > 0 or size = 0")
-    taken = taken.select(F.coalesce("doc_id", F.lit(tx.NULL_ID)).alias("_doc"), F.col("tag").alias("_tag"), "taken").dropDuplicates(["_doc", "_tag"])
-    doc, tag = tx.key()
-    return docs.join(taken, (doc == F.col("_doc")) & (tag == F.col("_tag"))).drop("_doc", "_tag")
+    """Cuts and repeats the documents so that the words of each source meet its
+    target, and adds ``taken``, the number of words in each row."""
+    return take_mix(docs, weights=(1, 2, 3), most=3)
 
 
 STAGES = [

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from cardwatch.llm.source_mixing import apportion, mix_sources, targets
+from cardwatch.llm.source_mixing import apportion, mix_sources, take_mix, targets
 
 
 def test_apportion_equals_handing_out_one_by_one():
@@ -49,5 +49,34 @@ def test_taken_words(spark, shard_words):
         assert abs(taken[name] - goal[name]) <= 0.01 * goal[name] + 40
 
 
+def test_text_follows_the_mix(spark):
+    pick = random.Random(5)
+    # most words are in "a", which gets the lowest weight
+    rows = [(i, "  " * (i % 2) + "".join(f"w{i}.{k}{pick.choice([' ', '  ', chr(10)])}" for k in range(pick.choice([1, 7, 50, 400]))), pick.choice(["a"] * 8 + ["b", "c", None])) for i in range(900)]
+    rows += [(2000, None, "a"), (2001, "", "b"), (None, "x y z", "a"), (2002, "x y", "b"), (2002, "x y", "b")]
+    documents = spark.createDataFrame([(t, i, s, len(t or ""), 7) for i, t, s in rows], "text string, doc_id long, source string, n_chars int, size int").repartition(5)
+    got = take_mix(documents)
+    assert got.columns == [*documents.columns, "taken"]
+    got = got.collect()
+    taken = {}
+    for r in mix_sources(documents).collect():
+        taken[r.doc_id] = taken.get(r.doc_id, 0) + r.taken
+    text, words, copies = {i: t for i, t, _ in rows}, {}, {}
+    for r in got:
+        own = (r.text or "").split()
+        assert len(own) == r.taken and r.n_chars == len(r.text or "") and r.size == 7
+        rest = iter((text[r.doc_id] or "").split())
+        assert all(w in rest for w in own)  # in order, none twice
+        words[r.source] = words.get(r.source, 0) + len(own)
+        copies[r.doc_id] = copies.get(r.doc_id, 0) + len(own)
+    assert copies == {i: n for i, n in taken.items() if n or not text[i]}
+    names = ["a", "b", "c", None]
+    sizes = np.array([sum(len((t or "").split()) for _, t, s in rows if s == n) for n in names])
+    goal = targets(sizes, np.array([1.0, 2, 3, 1]), 3)
+    assert goal[0] < 0.8 * sizes[0]
+    for name, words_wanted in zip(names, goal):
+        assert abs(words[name] - words_wanted) <= 0.01 * words_wanted + 40
+
+
 def test_empty_table(spark):
     assert not mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect()
