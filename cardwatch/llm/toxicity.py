@@ -3,7 +3,8 @@
 A text's grade exceeds k with probability sigmoid(w . x - t_k): all grades share
 the word weights w and differ only in their thresholds t_k.  The sum over k is
 the expected severity.  The features are sparse: what share of a text each word
-of a small, learned vocabulary has.
+of a small, learned vocabulary has.  A long text is as severe as its worst
+stretch, so that what surrounds a toxic passage doesn't hide it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ _TOKEN = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(3, 7)
 #: Added to the number of words, so that one word doesn't mark a short text.
 _SMOOTHING = 50
+#: Words in a stretch of a long text.  Stretches overlap by three quarters.
+STRETCH = 200
 
 
 def _parts(word: str) -> list[str]:
@@ -45,6 +48,17 @@ class _WordWeights(dict):
         return total
 
 
+def _worst(weights: np.ndarray) -> float:
+    """The highest score of the whole text and of each stretch of it, given the
+    weights of its words."""
+    before = np.append(0.0, np.cumsum(weights))
+    whole = before[-1] / (len(weights) + _SMOOTHING)
+    if len(weights) <= STRETCH:
+        return 100 * whole
+    starts = np.append(np.arange(0, len(weights) - STRETCH, STRETCH // 4), len(weights) - STRETCH)
+    return 100 * max(whole, (before[starts + STRETCH] - before[starts]).max() / (STRETCH + _SMOOTHING))
+
+
 class Severity:
     """A fitted model: a weight for each word or beginning of words, by what
     percentage of a text they make, and a threshold for each grade above 0."""
@@ -55,7 +69,7 @@ class Severity:
     def exceeds(self, texts: Iterable[str]) -> np.ndarray:
         """For each text the probability to exceed grade 0, 1, ..."""
         known = _WordWeights(self.weights)
-        scores = [100 * sum(map(known.__getitem__, words)) / (len(words) + _SMOOTHING) for words in (_TOKEN.findall(t.lower()) for t in texts)]
+        scores = [_worst(np.fromiter(map(known.__getitem__, words), float, len(words))) for words in (_TOKEN.findall(t.lower()) for t in texts)]
         return 1 / (1 + np.exp(np.clip(self.thresholds - np.array(scores).reshape(-1, 1), -50, 50)))
 
 

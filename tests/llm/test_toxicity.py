@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from cardwatch.llm.toxicity import fit, grade_toxicity, learn_severity
+from cardwatch.llm.toxicity import Severity, fit, grade_toxicity, learn_severity
 
 
 def test_fit_orders_grades_on_shared_weights():
@@ -26,6 +26,15 @@ def test_finds_held_out_toxic_documents(spark, data_dir):
     assert dict(map(tuple, means))[1] > 1 > 0.2 > dict(map(tuple, means))[0]
 
 
+def test_finds_a_toxic_passage_in_a_long_text(spark):
+    model = Severity({"vile": 1.0}, np.array([5.0, 9.0]))
+    clean, passage = "fine words " * 10_000, "vile and mean and bad " * 20  # made up
+    texts = [passage, passage + clean, clean + passage + clean, clean + passage, clean, clean + "vile " + clean]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.toxic for r in grade_toxicity(documents, model).collect()}
+    assert [got[i] for i in range(6)] == [True, True, True, True, False, False]
+
+
 def test_odd_rows(spark):
     documents = spark.createDataFrame([(i, t, 1) for i, t in [(1, None), (2, ""), (None, "x"), (3, "bad bad"), (3, "bad bad"), (4, "fine " * 50_000)]], "doc_id long, text string, grade int")
     labels = spark.createDataFrame([(3, 1), (4, 0), (4, 0), (1, None), (None, 1), (9, 1)], "doc_id long, toxic int")
