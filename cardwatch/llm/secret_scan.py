@@ -28,12 +28,27 @@ PATTERNS = {
 #: Long strings of mixed characters: findings only if one owner has them.
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{20,}={0,2}")
 KINDS = [*PATTERNS, "owned"]
+#: The letter pairs that make nine tenths of those in English, German, French
+#: and Spanish words, but only a sixth of those in random strings.
+_COMMON_PAIRS = frozenset(
+    b"""
+    aa ac ad ae ai al an ao ar as at au be bl bo ch ci co da de di do ea eb ec ed ee ei el em en eo er
+    es et eu ez ga ge ha hb he hh hi ho hs ht ia ic ie in io ir is it ja ke la le li ll ly me mi na nb
+    nc nd ne ng nh ni nl nm no nr ns nt of oi on or os ou pa pf qu ra rb re ri ro rr rs rt sa sc se sh
+    sr st su ta te th ti to tr tt tz ua ue un uo ur ux ve vi wh zu
+    """.split()
+)
 _SPANS = "array<struct<start: long, rank: int, stop: long, value: long>>"
 
 
 def _looks_random(value: bytes) -> bool:
+    """Three digits among other characters are enough; with fewer, at least half
+    of the letter pairs must be rare in words, which names in code seldom reach."""
     digits = sum(48 <= c < 58 for c in value)
-    return digits >= 3 and len(value) - digits >= 3 and len(set(value)) >= 10
+    if len(value) - digits < 3 or len(set(value)) < 10:
+        return False
+    pairs = [pair for pair in (value[i : i + 2] for i in range(len(value) - 1)) if pair.isalpha()]
+    return digits >= 3 or 2 * sum(pair.lower() in _COMMON_PAIRS for pair in pairs) <= len(pairs)
 
 
 def find(text: bytes) -> list[dict]:
