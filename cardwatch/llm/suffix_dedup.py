@@ -127,7 +127,7 @@ def _suffix_rows(length: int, splitters: Splitters | None, every: int = 1) -> Ca
             if not found:
                 continue
             row, start, size, key, context = (np.concatenate(c)[::every] for c in zip(*found))
-            place = (start - offsets[row]) << 28 | size << 20 | tag[row]
+            place = (start - offsets[row]) << 29 | size << 20 | tag[row]
             out = {"key": key, "context": context, "doc": doc[row], "place": place}
             if splitters:
                 out["bucket"] = splitters.bucket(key, context, doc[row]).astype(np.int32)
@@ -156,12 +156,12 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     contexts = np.bincount(number, same_context)[number]
     again = ~repeat & ((contexts > 1) | (number == 0) | (number == number[-1]))
     for rows in np.array_split(np.flatnonzero(repeat | again), len(key) // 500_000 + 1):
-        start = place[rows] >> 28
+        start = place[rows] >> 29
         yield pa.RecordBatch.from_pydict({
             "doc": doc[rows],
             "tag": (place[rows] & int(_LOW)).astype(np.int32),
             "start": start,
-            "stop": start + (place[rows] >> 20 & 255),
+            "stop": start + (place[rows] >> 20 & 511),
             "key": pa.array(key[rows], mask=repeat[rows]),
         })
 

@@ -7,16 +7,16 @@ from cardwatch.llm.suffix_dedup import remove_repeated_strings
 LENGTH = 100
 
 
-def brute_force(rows):
+def brute_force(rows, length=LENGTH):
     """Every string of every text, in the order of ids and places."""
     texts = sorted({(i if i is not None else 2**63, (t or "").encode()) for i, t in rows}, key=lambda r: r[0])
     seen, out = set(), {}
     for i, text in texts:
         gone = bytearray(len(text))
-        for at in range(len(text) - LENGTH + 1):
-            string = text[at : at + LENGTH]
+        for at in range(len(text) - length + 1):
+            string = text[at : at + length]
             if string in seen:
-                gone[at : at + LENGTH] = b"\1" * LENGTH
+                gone[at : at + length] = b"\1" * length
             seen.add(string)
         runs = sum(gone[k] and not (k and gone[k - 1]) for k in range(len(text)))
         out[i, text] = (len(text), runs, bytes(c for c, g in zip(text, gone) if not g))
@@ -48,5 +48,11 @@ def test_equals_brute_force(spark, rows, settings):
     assert sorted((r.n_bytes, r.n_spans, bytes(r.kept), r.doc_id or -1) for r in got) == brute_force(rows)
 
 
+def test_longest_strings(spark, rows):
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = remove_repeated_strings(documents, 150).collect()
+    assert sorted((r.n_bytes, r.n_spans, bytes(r.kept), r.doc_id or -1) for r in got) == brute_force(rows, 150)
+
+
 def test_empty_table(spark):
     assert not remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).collect()
