@@ -6,6 +6,8 @@ needs from the Parquet tables there.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from cardwatch.llm.simhash_dedup import group_near_copies
 from cardwatch.llm.source_mixing import mix_sources
 from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
+from cardwatch.llm.token_counts import count_tokens
 from cardwatch.llm.toxicity import grade_toxicity, learn_severity
 
 
@@ -95,3 +98,9 @@ def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document is like those labelled good than like all."""
     good = _table(spark, folder, "labels").where("quality = 1 and toxic = 0")
     return score_likeness(_table(spark, folder, "documents"), good)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens, and whether they exceed a context of 512."""
+    counted = count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
