@@ -100,6 +100,23 @@ def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return score_likeness(_table(spark, folder, "documents"), good)
 
 
+def run_digest(found: DataFrame) -> DataFrame:
+    """The number of runs, the one with the most turns (the first of equals), and
+    digests of all runs and of the text that is left."""
+    more = lambda best, run: best.isNull() | (run.length * best.period > best.length * run.period)
+    nothing = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    best = F.aggregate("runs", nothing, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"best.{name}").alias(name) for name in ("start", "length", "period")),
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, and whether they exceed a context of 512."""
     counted = count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
