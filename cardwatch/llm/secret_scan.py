@@ -8,8 +8,9 @@ counted over the corpus by distinct repositories and owners.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,17 @@ def _looks_random(value: bytes) -> bool:
     return digits >= 3 or 2 * sum(pair.lower() in _COMMON_PAIRS for pair in pairs) <= len(pairs)
 
 
+def _union(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places as spans that neither overlap nor touch, in order."""
+    out = []
+    for start, stop in sorted(spans):
+        if out and out[-1][1] >= start:
+            out[-1] = out[-1][0], max(out[-1][1], stop)
+        else:
+            out.append((start, stop))
+    return out
+
+
 def find(text: bytes) -> list[dict]:
     """All candidates of a text, with places in code points."""
     found = []
@@ -59,10 +71,13 @@ def find(text: bytes) -> list[dict]:
             value = match[match.re.groups]
             if len(value) >= least:
                 found.append((match.start(), rank, match.end(), value))
-    taken = [(a, b) for a, _, b, _ in found]
+    taken = _union((a, b) for a, _, b, _ in found)
+    at = 0
     for match in CANDIDATE.finditer(text):
         a, b = match.span()
-        if _looks_random(match[0]) and not any(a < d and c < b for c, d in taken):
+        while at < len(taken) and taken[at][1] <= a:
+            at += 1
+        if (at == len(taken) or taken[at][0] >= b) and _looks_random(match[0]):
             found.append((a, len(PATTERNS), b, match[0]))
     found.sort(key=lambda f: f[:2])
     out, byte, point = [], 0, 0
@@ -80,7 +95,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc", "tag", "repository", "owner")), found], names=["doc", "tag", "repository", "owner", "found"])
 
 
-def scan_secrets(documents: DataFrame, repository: Column | None = None, owner: Column | None = None, owners: int = 2) -> DataFrame:
+def scan_secrets(documents: DataFrame, repository: Column | None = None, owner: Column | None = None, owners: int = 2, corpus: DataFrame | None = None) -> DataFrame:
     """The credentials in every document.
 
     Returns doc_id, ``tag`` (a short hash of the text, to tell rows with one
@@ -92,16 +107,22 @@ def scan_secrets(documents: DataFrame, repository: Column | None = None, owner:
 
     By default the repository is the column ``source``, and the owner its part
     before the first slash.  Null ones count as one more repository and owner.
+    They are counted over ``corpus``, by default the documents themselves; give
+    the table from before copies were dropped if that was done.  Long texts are
+    searched whole, in time proportional to their length.
     A null or empty text has no spans; exactly repeated rows get equal results;
     an empty table gives an empty result.
     """
     repository = F.col("source") if repository is None else repository
     owner = F.split_part(repository.cast("string"), F.lit("/"), F.lit(1)) if owner is None else owner
     named = [F.coalesce(c.cast("string"), F.lit("")).alias(name) for c, name in ((repository, "repository"), (owner, "owner"))]
-    found = settled(tx.keyed(documents, *named).mapInArrow(_find, f"doc long, tag int, repository string, owner string, found {_SPANS}"))
-    values = found.select("doc", "tag", "repository", "owner", F.inline("found"))
+    search = lambda table: table.mapInArrow(_find, f"doc long, tag int, repository string, owner string, found {_SPANS}")
+    found = settled(search(tx.keyed(documents, *named)))
+    values = found.select("doc", "tag", F.inline("found"))
+    everywhere = found if corpus is None else search(tx.keyed(corpus, *named))
     spread = (
-        values.groupBy("value", "owner", "repository")
+        everywhere.select("repository", "owner", F.inline("found"))
+        .groupBy("value", "owner", "repository")
         .agg(F.lit(1))
         .groupBy("value", "owner")
         .agg(F.count("*").alias("n"))
@@ -112,7 +133,8 @@ def scan_secrets(documents: DataFrame, repository: Column | None = None, owner:
     judged = (
         values.select("doc", "tag", "start", "rank", "stop", "value")
         .distinct()
-        .join(spread, "value")
+        .join(spread, "value", "left")
+        .fillna(1, ["repositories", "owners"])
         .withColumn("live", F.col("owners") <= owners)
         .where(F.col("live") | (F.col("rank") < len(PATTERNS)))
         .groupBy("doc", "tag")
@@ -122,36 +144,33 @@ def scan_secrets(documents: DataFrame, repository: Column | None = None, owner:
     return found.select("doc", "tag").join(judged, ["doc", "tag"], "left").select(tx.doc_id(), "tag", F.coalesce("spans", none).alias("spans"))
 
 
+def _redact(text: str, spans: Iterable[Iterable[int]], mark: str) -> str:
+    """Cuts the text once at all edges and puts the mark between the parts."""
+    parts, at = [], 0
+    for start, stop in _union(map(tuple, spans)):
+        parts.append(text[at:start])
+        at = stop
+    return mark.join([*parts, text[at:]])
+
+
 def redact_secrets(documents: DataFrame, mark: str = "[secret]", **settings) -> DataFrame:
     """The documents, all columns and rows, with ``mark`` in place of every
     live credential.  ``n_chars``, if there is one, follows the new text."""
     spans = scan_secrets(documents, **settings)
     live = (
-        spans.select(*(F.coalesce("doc_id", F.lit(tx.NULL_ID)).alias("_doc"), F.col("tag").alias("_tag")), F.filter("spans", lambda s: s.live).alias("_live"))
+        spans.select(*(F.coalesce("doc_id", F.lit(tx.NULL_ID)).alias("_doc"), F.col("tag").alias("_tag")), F.transform(F.filter("spans", lambda s: s.live), lambda s: F.array(s.start, s.stop)).alias("_live"))
         .where(F.size("_live") > 0)
         .dropDuplicates(["_doc", "_tag"])
     )
     live = small(settled(live), 100_000)
-    # from the last to the first, so that places stay right; of overlapping spans the union goes
-    union = F.aggregate(
-        "_live",
-        F.array().cast("array<struct<start: bigint, stop: bigint>>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1).stop >= s.start),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(F.struct(F.element_at(done, -1).start.alias("start"), F.greatest(F.element_at(done, -1).stop, s.stop).alias("stop"))),
-            ),
-        ).otherwise(F.concat(done, F.array(F.struct(s.start.alias("start"), s.stop.alias("stop"))))),
-    )
-    clean = F.aggregate(
-        F.reverse(union),
-        F.col("text"),
-        lambda text, s: F.concat(F.substring(text, F.lit(1), s.start.cast("int")), F.lit(mark), F.substring(text, s.stop.cast("int") + 1, F.length(text))),
-    )
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([text if found is None else _redact(text, found, mark) for text, found in zip(texts, spans)], dtype=object)
+
     doc, tag = tx.key()
     joined = documents.join(live, (doc == F.col("_doc")) & (tag == F.col("_tag")), "left")
-    joined = joined.withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(clean))
+    joined = joined.withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(clean(F.when(F.col("_live").isNotNull(), F.col("text")), "_live")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         joined = joined.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind)))
