@@ -41,8 +41,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps all documents and puts a mark in place of live credentials."""
-    return redact_secrets(docs)
+    """Keeps all documents and puts a mark in place of live credentials.  Owners
+    are counted in the raw documents: an example that many have copied would look
+    live where only one of the copies is left."""
+    return redact_secrets(docs, corpus=spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
