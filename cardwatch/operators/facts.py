@@ -45,6 +45,11 @@ class TransactionLoad:
         )
 
 
+def added_rows(groups: DataFrame) -> DataFrame:
+    """The rows that the staged batches add, with the batch as ``load_order``."""
+    return groups.where(F.col("outcome") == "added").select("row.*", F.col("batch_order").alias("load_order"))
+
+
 def to_fact_columns(staged: DataFrame) -> DataFrame:
     """Rename staged transaction columns to the fact's names."""
     keep = [F.col(s).alias(t) for s, t in TRANSACTION_MAPPING]
@@ -85,9 +90,7 @@ def load_transactions(staged: DataFrame, existing: DataFrame | None = None) -> T
     groups = groups.withColumn("outcome", outcome).select(
         "trans_id", "batch_order", "row", "lines", "outcome"
     )
-    fact = groups.where(F.col("outcome") == "added").select(
-        "row.*", F.col("batch_order").alias("load_order")
-    )
+    fact = added_rows(groups)
     if existing is not None:
         old = existing.select(*TUPLE, *(["load_order"] if "load_order" in existing.columns else []))
         if "load_order" not in old.columns:

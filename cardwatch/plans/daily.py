@@ -9,7 +9,7 @@ One run:
 3. takes the chosen files that no earlier run loaded (the ``loaded_files``
    ledger), oldest date first, and loads them: transactions and blacklist
    entries are appended where new, terminal workbooks merged into their
-   history (a workbook older than the terminals mark is skipped), and what
+   history (a workbook older than one merged before is skipped), and what
    can't be stored goes to ``rejected_rows`` with the reason;
 4. evaluates the four rules for every pending date on the warehouse as loaded
    up to that date, and appends the hits not yet in the report.
@@ -23,6 +23,7 @@ nightly case.  All changes become visible together at the end (see
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,13 +31,14 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import midnight
 from cardwatch.operators import batches as B
-from cardwatch.operators import enrich, staging
-from cardwatch.operators.facts import TransactionLoad, load_blacklist, load_transactions
+from cardwatch.operators import enrich, idfilter, staging
+from cardwatch.operators.facts import TransactionLoad, added_rows, load_blacklist, load_transactions
 from cardwatch.operators.scd2 import apply_snapshots
 from cardwatch.plans import rules
 from cardwatch.plans.store import WarehouseStore
 from cardwatch.plans.warehouse import RawInputs, bank_snapshots, local_copy, terminal_snapshots
 from cardwatch.schemas import BANK_DIMENSIONS, FACT_COLUMNS, HIT_COLUMNS, MARKED_TABLES, MIN_DATE, TERMINALS
+from cardwatch.session import fresh_dir
 
 
 def seed_marks(store: WarehouseStore) -> None:
@@ -91,22 +93,38 @@ def _rejected(raw: RawInputs, files: DataFrame, load: TransactionLoad, terminals
     return lines.unionByName(conflicts).unionByName(missing)
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows as stored in a new folder below the cluster's shared one."""
+    folder = fresh_dir(rows.sparkSession, "load")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def load_files(store: WarehouseStore, raw: RawInputs, files: DataFrame, at: dt.datetime) -> None:
     """Stage the pending files, append what is new to the facts, merge the
-    terminals, then set the marks and the ledger."""
+    terminals, then set the marks and the ledger.  Of the landed lines only those
+    of the pending files are read, and of the fact only days that may hold one of
+    their ids."""
     chosen = files.where("chosen")
-    marks = {r["table_name"]: r["max_update_dt"] for r in store.read("load_marks").collect()}
+    # a few names for each pending day; the scan skips other files' lines by them
+    lines = raw.transactions.where(F.col("source_file").isin([r["path"] for r in files.where("feed = 'transactions'").collect()]))
+    raw = replace(raw, transactions=lines)
     dates = F.broadcast(B.batch_calendar(chosen).select(F.col("batch_order").alias("load_order"), F.col("batch_date").alias("load_date")))
 
     staged = store.replace("stg_transactions", staging.staged_transactions(raw.transactions, chosen))
-    load = load_transactions(staged, existing=store.read("fact_transactions").select(*FACT_COLUMNS))
-    new = load.fact.where("load_order > 0").join(dates, "load_order").withColumn("day", F.to_date("trans_date"))
+    ids = staged.select(F.col("transaction_id").alias("trans_id"))
+    stored = idfilter.on_days(store.read("fact_transactions"), idfilter.days_with(store.read("transaction_filters"), ids))
+    # new rows and conflicts both come from the outcomes, which are worked out once
+    outcomes = _written(load_transactions(staged, existing=stored.select(*FACT_COLUMNS)).groups)
+    load = TransactionLoad(added_rows(outcomes), outcomes)
+    new = load.fact.join(dates, "load_order").withColumn("day", F.to_date("trans_date"))
 
     # a workbook older than the last one merged would bring old addresses back
-    current = F.col("date") >= F.lit(marks["terminals"].date())
+    merged = store.read("loaded_files").where("feed = 'terminals'").agg(F.max("batch_date")).first()[0]
+    current = F.col("date") >= F.lit(merged or MIN_DATE)
     terminals, bad_terminals = terminal_snapshots(store.replace("stg_terminals", staging.stage_terminals(raw.terminals, chosen)).where(current))
     store.append("rejected_rows", _rejected(raw, files, load, bad_terminals, at, store))
-    store.append("fact_transactions", new)
+    store.append("transaction_filters", idfilter.build_filters(store.append("fact_transactions", new)))
     store.replace("dim_terminals", apply_snapshots(store.read("dim_terminals"), terminals, TERMINALS).dimension)
 
     staged = store.replace("stg_blacklist", staging.stage_blacklist(raw.blacklist, chosen))
@@ -114,7 +132,8 @@ def load_files(store: WarehouseStore, raw: RawInputs, files: DataFrame, at: dt.d
     store.append("fact_blacklist", entries.where("load_order > 0").join(dates, "load_order"))
 
     last = {r["feed"]: r["day"] for r in chosen.groupBy("feed").agg(F.max("batch_date").alias("day")).collect()}
-    moved = [(t, max(mark, dt.datetime.combine(last.get(t, MIN_DATE), dt.time()))) for t, mark in marks.items()]
+    marks = {r["table_name"]: r["max_update_dt"] for r in store.read("load_marks").collect()}
+    moved = [(t, dt.datetime.combine(last[t], dt.time()) if t in last else mark) for t, mark in marks.items()]
     store.replace("load_marks", store.spark.createDataFrame(moved, store.schema("load_marks")))
     store.append("loaded_files", files.withColumn("loaded_at", F.lit(at).cast("timestamp_ntz")))
 
@@ -145,15 +164,24 @@ def report_dates(store: WarehouseStore, files: DataFrame, before: dt.datetime, a
     blacklist = store.read("fact_blacklist").select("passport_num", "entry_dt", _seen_from(dates))
     tx = rules.run_date_scenarios(fact.select(*FACT_COLUMNS, _seen_from(dates)), chosen, fallback_cutoff=cutoff)
     hits = rules.most_in_a_scenario(rules.fraud_hits(tx, _lookups(store, blacklist, store.read("dim_terminals"))))
-    have = store.read("report").groupBy(*(F.col(c).alias("_" + c) for c in HIT_COLUMNS)).agg(F.count("*").alias("have"))
+    report = store.read("report")
+    if cutoff is not None:
+        report = report.where(F.col("event_dt") >= F.lit(cutoff))
+    have = report.groupBy(*(F.col(c).alias("_" + c) for c in HIT_COLUMNS)).agg(F.count("*").alias("have"))
     more = hits.join(have, [F.col(c).eqNullSafe(F.col("_" + c)) for c in HIT_COLUMNS], "left").withColumn("n", F.col("n") - F.coalesce("have", F.lit(0)))
-    store.append("report", rules.with_report_dt(rules.repeated(more.where("n > 0")), at))
+    store.append("report", rules.with_report_dt(rules.repeated(more.where("n > 0")), at).orderBy("event_dt"))
 
 
-def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.datetime, last: dt.date | None = None) -> DataFrame:
+def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.datetime | None = None, last: dt.date | None = None,
+              stream: tuple[str, int] | None = None) -> DataFrame:
     """Run the daily job against the warehouse under ``root``, for files dated
-    up to ``last`` if given; returns the report as stored afterwards."""
+    up to ``last`` if given; returns the report as stored afterwards.  Hits are
+    stamped with ``report_dt``, by default midnight of the run's day.  A run for a
+    ``stream``'s batch (name and number) that was stored before changes nothing."""
+    report_dt = report_dt or dt.datetime.combine(dt.date.today(), dt.time())
     store = WarehouseStore(spark, root)
+    if stream and store.has_batch(*stream):
+        return store.read("report")
     store.create_if_absent()
     seed_marks(store)
     sync_bank(store, raw)
@@ -163,7 +191,7 @@ def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.date
         load_files(store, raw, files, report_dt)
     if not files.where("chosen").isEmpty():
         report_dates(store, files, before, report_dt)
-    store.commit()
+    store.commit(*stream or ())
     return store.read("report")
 
 

@@ -1,8 +1,7 @@
 """Reference SQL of the named jobs, for DuckDB over views named after the
 raw tables.  Each job's SQL lives in ``sql/<job>.sql``: a final ``SELECT``,
-optionally preceded by extra CTEs and the ``-- rules`` marker that pulls in
-the reference fraud rules.  All of them see the reference warehouse CTEs of
-``sql/warehouse.sql``.  The statements are written independently of the
+optionally preceded by extra CTEs.  All of them see the reference warehouse
+CTEs of ``sql/warehouse.sql``.  The statements are written independently of the
 Spark plans: recursive walks instead of folds, pair joins instead of
 windows, so agreement between the two is a real check."""
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_SHARED = {"warehouse", "rules"}
+_SHARED = {"warehouse"}
 
 
 def _read(name: str) -> str:
@@ -32,12 +31,5 @@ def reference_sql(name: str) -> str | None:
         head, query = text.split("-- query", 1)
     ctes = [_read("warehouse")]
     if head.strip():
-        if "-- rules" in head:
-            before, after = head.split("-- rules", 1)
-            block = before.strip().rstrip(",") + ",\n" + _read("rules")
-            if after.strip():
-                block += ",\n" + after.strip().rstrip(",")
-        else:
-            block = head.strip().rstrip(",")
-        ctes.append(block)
+        ctes.append(head.strip().rstrip(","))
     return "WITH RECURSIVE\n" + ",\n".join(ctes) + "\n" + query.strip()

@@ -31,6 +31,7 @@ def _fields(text: str) -> list[T.StructField]:
 OWN_SCHEMAS = {
     "loaded_files": T.StructType(_fields("path string, feed string, batch_date date, loaded_at timestamp_ntz")),
     "rejected_rows": T.StructType(_fields("feed string, source_file string, key string, reason string, raw_value string, rejected_at timestamp_ntz")),
+    "transaction_filters": T.StructType([*_fields("day date, bucket int"), T.StructField("bits", T.BinaryType())]),
     "missed_hits": T.StructType(
         _fields("event_type string, trans_id string") + [f for f in WAREHOUSE_SCHEMAS["report"].fields if f.name in HIT_COLUMNS and f.name != "event_type"]
         + _fields("batch_date date, arrived_late boolean")
@@ -45,6 +46,8 @@ EXTRA_FIELDS = {
     "fact_transactions": _fields("load_date date, day date"),
     "fact_blacklist": _fields("load_date date"),
 }
+#: Begins the rows of a state that say how far streams have come.
+_STREAM = "stream:"
 PARTITIONED_BY = {"fact_transactions": "day"}
 
 
@@ -56,11 +59,15 @@ class WarehouseStore:
         self.spark, self.root, self.names = spark, root, names or {}
         self.changed = False
         self._folders: dict[str, list[str]] = {}
+        self._done: dict[str, int] = {}
         states = committed_folders(spark, f"{root}/states", "v=")
         self._version = int(states[-1][2:8]) if states else 0
         if states:
             for row in spark.read.parquet(f"{root}/states/{states[-1]}").collect():
-                self._folders.setdefault(row["table"], []).append(row["folder"])
+                if row["table"].startswith(_STREAM):
+                    self._done[row["table"]] = int(row["folder"])
+                else:
+                    self._folders.setdefault(row["table"], []).append(row["folder"])
 
     def path(self, table: str) -> str:
         return f"{self.root}/{self.names.get(table, table)}"
@@ -104,12 +111,21 @@ class WarehouseStore:
         self._folders[table].append(folder)
         return self._read(table, [folder])
 
-    def commit(self) -> None:
-        """Make everything written since the last commit visible at once."""
+    def has_batch(self, stream: str, batch: int) -> bool:
+        """Whether a commit holds what this batch of a stream has changed."""
+        return self._done.get(_STREAM + stream, -1) >= batch
+
+    def commit(self, stream: str | None = None, batch: int = 0) -> None:
+        """Make everything written since the last commit visible at once.  A
+        stream's batch is noted in the same step, so that it counts once however
+        often it is run."""
         if not self.changed:
             return
+        if stream is not None:
+            self._done[_STREAM + stream] = batch
         self._version += 1
         rows = [(table, folder) for table, folders in self._folders.items() for folder in folders]
+        rows += [(stream, str(last)) for stream, last in self._done.items()]
         state = self.spark.createDataFrame(rows, "table string, folder string").coalesce(1)
         state.write.parquet(f"{self.root}/states/v={self._version:06d}-{uuid.uuid4().hex}")
         self.changed = False

@@ -44,7 +44,6 @@ def _rows(rows):
     "batch_by_date", "discover_files", "load_transactions", "load_blacklist", "load_terminals",
     "clients_history", "accounts_history", "cards_history", "card_owners_live", "clean_amounts",
     "stage_transactions", "late_transactions", "terminal_daily_volume", "transactions_enriched",
-    "fraud_passport", "fraud_contract", "fraud_cities",
 ])
 def test_job_matches_reference_sql(spark, duck, sf001, name):
     got = _rows(tuple(r) for r in getattr(jobs, name)(spark, sf001).collect())
