@@ -48,7 +48,7 @@ def number_by_card(fact: DataFrame) -> DataFrame:
         "trans_id", "card", (F.col("before") + F.col("n")).cast("int").alias("rn"))
 
 
-def _pieces(rows: DataFrame, reach_us: int, piece_us: int) -> DataFrame:
+def in_pieces(rows: DataFrame, reach_us: int, piece_us: int) -> DataFrame:
     """Cuts every timeline into pieces (``_bucket``) that also hold the rows up
     to ``reach_us`` before and after; ``_home`` marks a row's own piece."""
     timed = rows.withColumn("_t", to_micros("trans_date"))
@@ -121,7 +121,7 @@ def flag_guessing(
     chain never exceeds the span, so each card is judged in pieces that overlap
     by it, and a busy card spreads over many tasks."""
     span_us = span_seconds * MICROS
-    tx, keys = _pieces(tx, span_us, bucket_seconds * MICROS), [*keys, "_bucket"]
+    tx, keys = in_pieces(tx, span_us, bucket_seconds * MICROS), [*keys, "_bucket"]
     pos = guessing_starts(chain_positions(tx, keys), keys, span_seconds, min_rows, min_rejects)
     _, bwd, upto, after = _span_windows(keys, span_us)
     success = F.col("oper_result") == SUCCESS
@@ -153,7 +153,7 @@ def flag_city_changes(
     have a row of the same keys with another city at most ``window_seconds``
     away, earlier or later."""
     w_us, b_us = window_seconds * MICROS, bucket_seconds * MICROS
-    copies = _pieces(rows, w_us, b_us)
+    copies = in_pieces(rows, w_us, b_us)
     part = Window.partitionBy(*keys, "_bucket")
     fwd = part.orderBy("_t", "city")
     rev = part.orderBy(F.desc("_t"), F.desc("city"))

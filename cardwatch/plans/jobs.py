@@ -348,16 +348,12 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Null and repeated keys, over-long text and changes without a usable
     version date, in staged batches and bank extracts."""
     wh = _wh(spark, folder)
-    parts = [
-        quality.key_and_length_violations(wh.staged_terminals.withColumnRenamed("date", "batch_date"), "terminals", "terminal_id", TERMINAL_LIMITS),
-        quality.key_and_length_violations(wh.staged_blacklist, "blacklist", None, BLACKLIST_LIMITS).withColumn(
-            "key_value", F.lit(None).cast("string")),
-    ]
+    terminals = wh.staged_terminals.withColumnRenamed("date", "batch_date")
     # Over-long passports are reported under their own value.
     bl_long = wh.staged_blacklist.where(F.length("passport") > BLACKLIST_LIMITS["passport"]).select(
         F.lit("blacklist").alias("feed"), "batch_date", F.col("passport").alias("key_value"),
         F.lit("too_long").alias("rule"), F.lit("passport").alias("column_name"))
-    parts = [parts[0], bl_long]
+    parts = [quality.key_and_length_violations(terminals, "terminals", "terminal_id", TERMINAL_LIMITS), bl_long]
     for name, spec in BANK_DIMENSIONS.items():
         extract = wh.raw.bank(name).distinct()
         parts.append(quality.key_and_length_violations(
@@ -400,25 +396,8 @@ def owner_as_of_transaction(spark: SparkSession, folder: str) -> DataFrame:
     """Card owner, passport and terminal city in force on each
     transaction's day, from the type-2 histories."""
     wh = _wh(spark, folder)
-    tx = wh.transactions.where(F.col("trans_date").isNotNull()).select(
-        "trans_id", F.to_date("trans_date").alias("t"), trim_key("card_num").alias("card_key"), "terminal")
-
-    def valid(d, day):
-        return (d["effective_from"] <= day) & (day < d["effective_to"])
-
-    cards = wh.cards.select(trim_key("cards_num").alias("ck"), "account_num", "effective_from", "effective_to")
-    step = tx.join(cards, (tx["card_key"] == cards["ck"]) & valid(cards, tx["t"]), "left").groupBy(
-        "trans_id", "t", "terminal").agg(F.max("account_num").alias("account_num"))
-    acc = wh.accounts.select(F.col("account_num").alias("an"), "client", "effective_from", "effective_to")
-    step = step.join(acc, (step["account_num"] == acc["an"]) & valid(acc, step["t"]), "left").groupBy(
-        "trans_id", "t", "terminal", "account_num").agg(F.max("client").alias("client_id"))
-    cl = wh.clients.select(F.col("client_id").alias("cid"), "passport_num", "effective_from", "effective_to")
-    step = step.join(cl, (step["client_id"] == cl["cid"]) & valid(cl, step["t"]), "left").groupBy(
-        "trans_id", "t", "terminal", "account_num", "client_id").agg(F.max("passport_num").alias("passport_num"))
-    term = wh.terminals.select(F.col("terminal_id").alias("tid"), "terminal_city", "effective_from", "effective_to")
-    step = step.join(term, (step["terminal"] == term["tid"]) & valid(term, step["t"]), "left").groupBy(
-        "trans_id", "account_num", "client_id", "passport_num").agg(F.max("terminal_city").alias("terminal_city"))
-    return step.select("trans_id", "account_num", "client_id", "passport_num", "terminal_city")
+    tx = wh.transactions.where(F.col("trans_date").isNotNull())
+    return enrich.owners_as_of(tx, wh.cards, wh.accounts, wh.clients, wh.terminals)
 
 
 def expired_passport_unreported(spark: SparkSession, folder: str, cutoff=MONTH_START) -> DataFrame:
@@ -529,56 +508,71 @@ def client_hit_summary(spark: SparkSession, folder: str, report_dt=REPORT_DT) ->
 # -- sequences -----------------------------------------------------------
 
 
-def _guessing_input(wh: Warehouse, cutoff):
+#: A chain lasts no longer than its span, so each card is judged in pieces of
+#: three hours that overlap by it, and a busy card spreads over many tasks.
+PIECE_SECONDS = 3 * 3600
+_PLACE = ["card", "_bucket", "run", "rn"]
+
+
+def _positions(spark: SparkSession, folder: str, cutoff, span_seconds: int) -> DataFrame:
+    """Transactions on live cards since the cutoff with their place in the run
+    of falling amounts; those with ``_home`` start chains, the others in a piece
+    only belong to them."""
+    wh = _wh(spark, folder)
     tx = wh.transactions.where(F.col("trans_date") >= rules._ts(cutoff)).withColumn("card", trim_key("card_num"))
     cards = live(wh.cards).select(trim_key("cards_num").alias("card")).distinct()
-    return tx.join(cards, "card", "left_semi").select("card", "trans_id", "trans_date", "amt", "oper_result")
+    tx = tx.join(cards, "card", "left_semi").select("card", "trans_id", "trans_date", "amt", "oper_result")
+    return chain_places(tx, span_seconds)
 
 
-def decreasing_chains(spark: SparkSession, folder: str, cutoff=MONTH_START, span_seconds: int = 1200) -> DataFrame:
-    """Every chain of consecutive falling amounts within the span, per card."""
-    wh = _wh(spark, folder)
-    pos = sequences.chain_positions(_guessing_input(wh, cutoff), ["card"])
-    fwd = Window.partitionBy("card", "run").orderBy("t_us").rangeBetween(0, span_seconds * sequences.MICROS)
-    starts = pos.withColumn("_last", F.max("rn").over(fwd)).select(
-        "card", "run", F.col("rn").alias("start_rn"), F.col("trans_id").alias("start_trans_id"),
+def chain_places(tx: DataFrame, span_seconds: int) -> DataFrame:
+    """``sequences.chain_positions`` in pieces of each ``card``."""
+    pieces = sequences.in_pieces(tx, span_seconds * sequences.MICROS, PIECE_SECONDS * sequences.MICROS)
+    return sequences.chain_positions(pieces, ["card", "_bucket"])
+
+
+def falling_chains(pos: DataFrame, span_seconds: int) -> DataFrame:
+    """Every chain of the placed transactions."""
+    fwd = Window.partitionBy("card", "_bucket", "run").orderBy("t_us").rangeBetween(0, span_seconds * sequences.MICROS)
+    starts = pos.withColumn("_last", F.max("rn").over(fwd)).where("_home").select(
+        "card", "_bucket", "run", F.col("rn").alias("start_rn"), F.col("trans_id").alias("start_trans_id"),
         (F.col("cum_rejects") - F.col("is_reject")).alias("_before"), F.explode(F.sequence("rn", "_last")).alias("rn"))
-    ends = pos.select("card", "run", "rn", F.col("trans_id").alias("end_trans_id"), "cum_rejects", "oper_result")
-    ch = starts.join(ends, ["card", "run", "rn"])
+    ends = pos.select(*_PLACE, F.col("trans_id").alias("end_trans_id"), "cum_rejects", "oper_result")
     rows = (F.col("rn") - F.col("start_rn") + 1).cast("bigint")
     rejects = (F.col("cum_rejects") - F.col("_before")).cast("bigint")
-    return ch.select(
+    return starts.join(ends, _PLACE).select(
         "card", "start_trans_id", "end_trans_id", rows.alias("rows"), rejects.alias("rejects"),
-        ((rows >= 4) & (rejects >= 3) & (F.col("oper_result") == SUCCESS)).alias("qualifies"),
+        F.coalesce((rows >= 4) & (rejects >= 3) & (F.col("oper_result") == SUCCESS), F.lit(False)).alias("qualifies"),
     )
 
 
-def _spans(wh: Warehouse, cutoff):
-    pos = sequences.guessing_starts(sequences.chain_positions(_guessing_input(wh, cutoff), ["card"]), ["card"])
-    starts = pos.where(F.col("end_rn").isNotNull()).select(
-        "card", "run", F.col("rn").alias("start_rn"), F.col("trans_id").alias("start_trans_id"),
+def decreasing_chains(spark: SparkSession, folder: str, cutoff=MONTH_START, span_seconds: int = 1200) -> DataFrame:
+    """Every chain of consecutive falling amounts within the span, per card."""
+    return falling_chains(_positions(spark, folder, cutoff, span_seconds), span_seconds)
+
+
+def qualifying_spans(pos: DataFrame, span_seconds: int) -> DataFrame:
+    """The placed starts of qualifying chains, each with its longest one."""
+    starts = sequences.guessing_starts(pos, ["card", "_bucket"], span_seconds).where("_home and end_rn is not null")
+    return starts.select(
+        "card", "_bucket", "run", F.col("rn").alias("start_rn"), F.col("trans_id").alias("start_trans_id"),
         F.col("trans_date").alias("start_dt"), "end_rn", F.col("chain_rows").alias("rows"), F.col("chain_rejects").alias("rejects"))
-    return pos, starts
 
 
-def guessing_spans(spark: SparkSession, folder: str, cutoff=MONTH_START) -> DataFrame:
+def guessing_spans(spark: SparkSession, folder: str, cutoff=MONTH_START, span_seconds: int = 1200) -> DataFrame:
     """Per start of a qualifying chain, the span to its last qualifying
     success."""
-    wh = _wh(spark, folder)
-    pos, starts = _spans(wh, cutoff)
-    ends = pos.select("card", "run", F.col("rn").alias("end_rn"), F.col("trans_id").alias("end_trans_id"),
-                      F.col("trans_date").alias("end_dt"))
-    return starts.join(ends, ["card", "run", "end_rn"]).select(
+    pos = _positions(spark, folder, cutoff, span_seconds)
+    ends = pos.select("card", "_bucket", "run", F.col("rn").alias("end_rn"), F.col("trans_id").alias("end_trans_id"), F.col("trans_date").alias("end_dt"))
+    return qualifying_spans(pos, span_seconds).join(ends, ["card", "_bucket", "run", "end_rn"]).select(
         "card", "start_trans_id", "end_trans_id", "start_dt", "end_dt", "rows", "rejects")
 
 
-def guessing_span_members(spark: SparkSession, folder: str, cutoff=MONTH_START) -> DataFrame:
+def guessing_span_members(spark: SparkSession, folder: str, cutoff=MONTH_START, span_seconds: int = 1200) -> DataFrame:
     """The transactions inside each qualifying span, by position."""
-    wh = _wh(spark, folder)
-    pos, starts = _spans(wh, cutoff)
-    members = starts.select("card", "run", "start_trans_id", F.explode(F.sequence("start_rn", "end_rn")).alias("rn"))
-    rows = pos.select("card", "run", "rn", "trans_id", "trans_date", "amt", "oper_result")
-    return members.join(rows, ["card", "run", "rn"]).select(
+    pos = _positions(spark, folder, cutoff, span_seconds)
+    members = qualifying_spans(pos, span_seconds).select("card", "_bucket", "run", "start_trans_id", F.explode(F.sequence("start_rn", "end_rn")).alias("rn"))
+    return members.join(pos.select(*_PLACE, "trans_id", "trans_date", "amt", "oper_result"), _PLACE).select(
         "card", "start_trans_id", "trans_id", "trans_date", "amt", "oper_result")
 
 

@@ -133,18 +133,14 @@ def passport_hits(tx: DataFrame, owners_any: DataFrame, blacklist: DataFrame, la
     expired passport that is not blacklisted is not reported."""
     t = tx.where("in_scope").withColumn("card_key", trim_key("card_num"))
     j = t.join(owners_any, "card_key")
-    bl = blacklist.select(
-        F.col("passport_num").alias("_bl_passport"), "entry_dt", F.col("load_order").alias("_bl_order")
-    )
-    cond = (
-        (j["passport_num"] == bl["_bl_passport"])
-        & (j["asof_order"].isNull() | (bl["_bl_order"] <= j["asof_order"]))
-        & (
-            (midnight(bl["entry_dt"]) <= j["trans_date"])
-            | (midnight(j["passport_valid_to"]) <= j["trans_date"])
-        )
-    )
-    return _hits(j.join(bl, cond, "inner"), label, keep)
+    # The entries of a passport come as one list, so the join repeats nothing; a
+    # transaction is repeated at the end, once for each entry that it hits.
+    entry = F.struct(midnight("entry_dt").alias("entry_dt"), F.col("load_order").alias("order"))
+    listed = blacklist.where("passport_num is not null").groupBy("passport_num").agg(F.collect_list(entry).alias("_entries"))
+    expired = F.coalesce(midnight("passport_valid_to") <= F.col("trans_date"), F.lit(False))
+    hit = lambda e: (F.col("asof_order").isNull() | (e.order <= F.col("asof_order"))) & (expired | (e.entry_dt <= F.col("trans_date")))
+    j = j.join(listed, "passport_num").withColumn("_n", F.size(F.filter("_entries", hit)))
+    return _hits(j.where("_n > 0").withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_n")))), label, keep)
 
 
 def passport_hits_documented(tx: DataFrame, owners: DataFrame, blacklist: DataFrame, label: str = LABEL_PASSPORT,
