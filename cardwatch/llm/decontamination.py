@@ -36,8 +36,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, sha
 
     Returns doc_id, ``tag`` (a short hash of the text, to tell rows with one
     doc_id apart), item_id, n_shingles of the item, n_shared and containment.
-    Case, punctuation and line breaks don't count.  Items below ``shingle``
-    words, null texts included, match nothing.  Exactly repeated rows of either
+    Case, punctuation and line breaks don't count.  All words of a shorter item
+    are its only shingle; items without words, null texts included, match
+    nothing.  Long texts are searched whole.  Exactly repeated rows of either
     table give one pair.  Other columns are ignored; an empty table on either
     side gives an empty result.
     """
@@ -45,22 +46,27 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, sha
         benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
         .distinct()
         .select(F.xxhash64("item_id", "text").alias("item"), "item_id", _words("text").alias("words"))
-        .select("item", "item_id", F.array_distinct(_shingles(shingle, False)).alias("hashes"), F.array_distinct(_shingles(shingle, True)).alias("shingles"))
-        .where(F.size("hashes") > 0)
+        .withColumn("n", F.least(F.size("words"), F.lit(shingle)))
+        .where("n > 0")
     )
+    # the lengths of runs to look for: as a rule one, at most ``shingle``
+    lengths = sorted(r["n"] for r in items.select("n").distinct().collect()) or [shingle]
+    own = lambda join: F.array_distinct(F.coalesce(*(F.when(F.col("n") == n, _shingles(n, join)) for n in lengths)))
+    items = items.select("item", "item_id", own(False).alias("hashes"), own(True).alias("shingles"))
+    runs = lambda join: F.explode(F.concat(*(_shingles(n, join) for n in lengths)))
     # sizes are partitioned by powers of two; the largest size of a partition sets its number of smallest hashes
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))
     signature = F.slice(F.array_sort("hashes"), F.lit(1), (F.floor(largest * (1 - share) + 1e-9) + 1).cast("int"))
     signatures = items.select("item", F.explode(signature).alias("hash"))
 
     whole = tx.keyed(documents)
-    hits = whole.select("doc", "tag", _words("text").alias("words")).select("doc", "tag", F.explode(_shingles(shingle, False)).alias("hash"))
+    hits = whole.select("doc", "tag", _words("text").alias("words")).select("doc", "tag", runs(False).alias("hash"))
     candidates = settled(hits.join(small(signatures, broadcast_rows), "hash").select("doc", "tag", "item").distinct())
 
     found = (
         whole.join(small(candidates.select("doc", "tag").distinct(), broadcast_rows), ["doc", "tag"], "left_semi")
         .select("doc", "tag", _words("text").alias("words"))
-        .select("doc", "tag", F.explode(_shingles(shingle, True)).alias("shingle"))
+        .select("doc", "tag", runs(True).alias("shingle"))
         .join(small(items.select("item", F.explode("shingles").alias("shingle")), broadcast_rows), "shingle")
         .distinct()
         .groupBy("doc", "tag", "item")

@@ -1,7 +1,7 @@
 """A quality classifier on learned subword embeddings.
 
-Every word, every pair of neighbouring words and every run of ``GRAMS`` bytes
-inside a word (characters, for most scripts) is hashed to a learned vector.  A document is the average of its
+Every word, every pair of neighbouring words and every run of ``GRAMS`` characters
+inside a word is hashed to a learned vector.  A document is the average of its
 vectors, and a softmax over it gives the class.  Training is plain stochastic
 gradient descent in numpy on a bounded sample.  Since both layers are linear, a
 fitted model shrinks to one number for each hash, which scores whole texts in
@@ -32,7 +32,12 @@ def feature_ids(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     pair = np.flatnonzero(text[1:] == text[:-1])
     ids, rows = [words % np.uint64(BUCKETS), tx.mix(words[pair + 1] - words[pair]) % np.uint64(BUCKETS)], [text, text[pair]]
-    codes, size = tx.BYTE_CODES[data], ends - starts
+    # one code for each character: the sum of its bytes', mixed by their places
+    lead = np.flatnonzero((data & 0xC0) != 0x80)
+    place = np.arange(len(data)) - np.repeat(lead, np.diff(np.append(lead, len(data))))
+    codes = np.add.reduceat(tx.BYTE_CODES[data] * (2 * place + 1).astype(np.uint64), lead) if len(lead) else np.zeros(0, np.uint64)
+    starts, ends = np.searchsorted(lead, starts), np.searchsorted(lead, ends)
+    size = ends - starts
     for n in GRAMS:
         grams = np.zeros(max(0, len(codes) - n + 1), np.uint64)
         for k in range(n):

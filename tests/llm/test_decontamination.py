@@ -4,15 +4,19 @@ import re
 from cardwatch.llm.decontamination import find_leaks
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def runs(text, n):
+    words = words_of(text)
+    return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
 
 def test_equals_comparing_all_pairs(spark):
     pick = random.Random(6)
     words = lambda n: [pick.choice("abcdefg") + pick.choice("üxyz") + pick.choice("123456") for _ in range(n)]
-    items = [(i, words(pick.choice([3, 5, 6, 9, 14, 20, 40, 77]))) for i in range(60)]
+    items = [(i, words(pick.choice([1, 2, 3, 4, 5, 6, 9, 14, 20, 40, 77]))) for i in range(60)]
     documents = []
     for i in range(300):
         text = words(pick.randint(0, 300))
@@ -24,12 +28,14 @@ def test_equals_comparing_all_pairs(spark):
         documents.append((i, pick.choice([" ", ", ", "### "]).join(text).title()))
     documents += [(900, None), (901, ""), (902, documents[0][1]), (None, documents[5][1]), (903, " ".join(items[9][1])), (903, " ".join(items[9][1]))]
     items = [(i, " ".join(t)) for i, t in items] + [(70, None), (None, " ".join(items[8][1])), (8, " ".join(items[8][1])), (8, " ".join(items[8][1]))]
-    expected = {
-        (d, i, len(shingles(t) & shingles(q)), len(shingles(q)))
-        for d, t in documents
-        for i, q in items
-        if shingles(q) and 5 * len(shingles(t) & shingles(q)) >= 4 * len(shingles(q))
-    }
+    items += [(71, documents[3][1][:7]), (72, "A1"), (73, " ".join(documents[4][1].split()[:2]))]
+    expected = set()
+    for i, q in items:
+        n = min(5, len(words_of(q)))
+        for d, t in documents if n else []:
+            shared, own = len(runs(t, n) & runs(q, n)), len(runs(q, n))
+            if 5 * shared >= 4 * own:
+                expected.add((d, i, shared, own))
     assert len(expected) > 100
     left = spark.createDataFrame([(d, t, 1, 2) for d, t in documents], "doc_id long, text string, item long, words int")
     right = spark.createDataFrame([(i, t, 3) for i, t in items], "item_id long, text string, doc_id int")
@@ -39,6 +45,13 @@ def test_equals_comparing_all_pairs(spark):
         assert len(got) == len(expected)
 
 
+def test_short_item_in_a_very_long_text(spark):
+    text = "some words " * 300_000 + "The Answer: forty-two!" + " more words" * 300_000
+    documents = spark.createDataFrame([(1, text), (2, "the answer forty")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "the answer: Forty two")], "item_id long, text string")
+    assert [(r.doc_id, r.n_shingles) for r in find_leaks(documents, items).collect()] == [(1, 1)]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")

@@ -1,7 +1,18 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cardwatch.llm.quality_classifier import learn_quality, score_quality
+from cardwatch.llm import text as tx
+from cardwatch.llm.quality_classifier import feature_ids, learn_quality, score_quality
+
+
+def test_runs_of_characters_in_any_script():
+    """Words that share their characters from the third on share those runs."""
+    for pair in (["abcdefg", "xycdefg"], ["абвгдеж", "юявгдеж"], ["a中文字符集合", "ж言文字符集合"]):
+        data, offsets = tx.text_buffer(pa.array(pair))
+        ids, rows = feature_ids(data, offsets)
+        assert [np.bincount(rows)[i] for i in (0, 1)] == [1 + 5 + 3] * 2
+        assert len(set(ids[rows == 0]) & set(ids[rows == 1])) == 3 + 1
 
 
 def test_finds_held_out_labels(spark, data_dir):
