@@ -20,12 +20,12 @@ from cardwatch.streaming.ingest import listing_stream
 
 
 def run_on_arrival(spark: SparkSession, raw: RawInputs, arrivals: str, root: str, checkpoint: str,
-                   report_dt: dt.datetime | None = None, stream: str = "landing") -> None:
+                   report_dt: dt.datetime | None = None, stream: str = "landing", at_once: int = 1) -> None:
     """Load and report every arrival in ``arrivals`` that the warehouse under
     ``root`` lacks, then stop; call again for what has come since.
 
     ``raw`` holds the lines of the landed files and the bank extracts; its own
-    listing isn't used.  Hits are stamped with ``report_dt``, by default midnight
+    listing isn't used.  A backlog is taken ``at_once`` arrivals at a time.  Hits are stamped with ``report_dt``, by default midnight
     of the day on which the arrival's last file landed.  A file that comes after
     the batches of later dates is loaded then: what it adds is reported from the
     cutoff of that night on."""
@@ -38,5 +38,5 @@ def run_on_arrival(spark: SparkSession, raw: RawInputs, arrivals: str, root: str
             night = dt.datetime.combine(landed.date(), dt.time())
             run_daily(spark, replace(raw, landed=listing), root, report_dt or night, stream=(stream, number))
 
-    query = listing_stream(spark, arrivals).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    query = listing_stream(spark, arrivals, at_once).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     query.trigger(availableNow=True).start().awaitTermination()

@@ -37,6 +37,15 @@ def test_delimited_binds_what_a_header_names(spark, tmp_path):
         read_delimited(spark, str(tmp_path), pattern="*.txt").collect()
 
 
+def test_delimited_reads_lines_of_any_width(spark, tmp_path):
+    # Invented lines with sixty unknown columns before the known ones, and quoted fields.
+    names = [f"n{i}" for i in range(60)] + ["transaction_id", "amount", "terminal", "card_num"]
+    values = ["x"] * 59 + ['"a;b"', "7", '"5;""00"""', '""', "9990"]
+    (tmp_path / "wide.txt").write_text(";".join(names) + "\n\n" + ";".join(values) + "\n", encoding="utf-8")
+    row = read_delimited(spark, str(tmp_path), pattern="*.txt").collect()
+    assert [(r.transaction_id, r.amount, r.terminal) for r in row] == [("7", '5;"00"', None)]
+
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
