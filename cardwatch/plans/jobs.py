@@ -51,6 +51,15 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def _stored(spark: SparkSession, root: str | None, table: str, rows: DataFrame) -> DataFrame:
+    """Put the rows in place of those that the table holds, in the warehouse under
+    ``root`` or a new one, and return them as stored."""
+    store = WarehouseStore(spark, root or fresh_dir(spark, "warehouse"))
+    stored = store.replace(table, rows)
+    store.commit()
+    return stored
+
+
 # -- files and batches ---------------------------------------------------
 
 
@@ -88,30 +97,31 @@ def clean_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return staging.clean_amounts(read_table(spark, folder, "card_transactions"))
 
 
-def stage_transactions(spark: SparkSession, folder: str, batch_date=dt.date(2026, 3, 12)) -> DataFrame:
-    """The typed staging batch of one date's chosen transactions file."""
-    wh = _wh(spark, folder)
-    return wh.staged_transactions.where(F.col("batch_date") == F.lit(_as_date(batch_date))).select(
+def stage_transactions(spark: SparkSession, folder: str, batch_date=dt.date(2026, 3, 12), root: str | None = None) -> DataFrame:
+    """Overwrite the staging table with the typed batch of one date's chosen
+    transactions file."""
+    batch = _wh(spark, folder).staged_transactions.where(F.col("batch_date") == F.lit(_as_date(batch_date)))
+    return _stored(spark, root, "stg_transactions", batch).select(
         "transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal"
     )
 
 
-def stage_terminals(spark: SparkSession, folder: str, batch_date=dt.date(2026, 3, 12)) -> DataFrame:
-    """The staging batch of one date's chosen terminal workbook."""
-    wh = _wh(spark, folder)
-    return wh.staged_terminals.where(F.col("date") == F.lit(_as_date(batch_date))).drop("batch_order")
+def stage_terminals(spark: SparkSession, folder: str, batch_date=dt.date(2026, 3, 12), root: str | None = None) -> DataFrame:
+    """Overwrite the staging table with one date's chosen terminal workbook."""
+    batch = _wh(spark, folder).staged_terminals.where(F.col("date") == F.lit(_as_date(batch_date)))
+    return _stored(spark, root, "stg_terminals", batch).drop("batch_order")
 
 
-def stage_blacklist(spark: SparkSession, folder: str, batch_date=dt.date(2026, 3, 20)) -> DataFrame:
-    """The staging batch of one date's chosen blacklist workbook."""
-    wh = _wh(spark, folder)
-    return wh.staged_blacklist.where(F.col("batch_date") == F.lit(_as_date(batch_date))).select("date", "passport")
+def stage_blacklist(spark: SparkSession, folder: str, batch_date=dt.date(2026, 3, 20), root: str | None = None) -> DataFrame:
+    """Overwrite the staging table with one date's chosen blacklist workbook."""
+    batch = _wh(spark, folder).staged_blacklist.where(F.col("batch_date") == F.lit(_as_date(batch_date)))
+    return _stored(spark, root, "stg_blacklist", batch).select("date", "passport")
 
 
-def quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction lines that cannot be loaded, with the reason."""
+def quarantine_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the transaction lines that cannot be loaded, with the reason."""
     wh = _wh(spark, folder)
-    return staging.quarantine_transactions(wh.raw.transactions, wh.batches)
+    return _stored(spark, root, "quarantine", staging.quarantine_transactions(wh.raw.transactions, wh.batches))
 
 
 # -- facts ---------------------------------------------------------------
@@ -344,9 +354,9 @@ def dimension_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Null and repeated keys, over-long text and changes without a usable
-    version date, in staged batches and bank extracts."""
+def check_constraints(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the null and repeated keys, over-long texts and changes without a
+    usable version date in staged batches and bank extracts."""
     wh = _wh(spark, folder)
     terminals = wh.staged_terminals.withColumnRenamed("date", "batch_date")
     # Over-long passports are reported under their own value.
@@ -366,7 +376,7 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*quality.VIOLATION_COLUMNS).distinct()
+    return _stored(spark, root, "violations", out.select(*quality.VIOLATION_COLUMNS).distinct())
 
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:

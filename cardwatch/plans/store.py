@@ -31,6 +31,8 @@ def _fields(text: str) -> list[T.StructField]:
 OWN_SCHEMAS = {
     "loaded_files": T.StructType(_fields("path string, feed string, batch_date date, loaded_at timestamp_ntz")),
     "rejected_rows": T.StructType(_fields("feed string, source_file string, key string, reason string, raw_value string, rejected_at timestamp_ntz")),
+    "violations": T.StructType(_fields("feed string, batch_date date, key_value string, rule string, column_name string")),
+    "quarantine": T.StructType(_fields("source_file string, transaction_id string, reason string, raw_value string")),
     "transaction_filters": T.StructType([*_fields("day date, bucket int"), T.StructField("bits", T.BinaryType())]),
     "missed_hits": T.StructType(
         _fields("event_type string, trans_id string") + [f for f in WAREHOUSE_SCHEMAS["report"].fields if f.name in HIT_COLUMNS and f.name != "event_type"]
