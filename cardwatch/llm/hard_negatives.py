@@ -54,8 +54,8 @@ class CoverTree:
 
     def _cover(self, rows: np.ndarray, radius: float) -> list[tuple[np.ndarray, float, bool]] | None:
         """Deals rows out to centres that are further apart than the radius.
-        Gives nothing if few rows would come to each, as far fewer rows than
-        dimensions tell little about places."""
+        Gives nothing if that would leave only a few rows to each: such rows are
+        spread too evenly for nodes to rule any of them out."""
         parts, left = [], rows
         while len(left):
             if len(parts) > len(rows) / 8:
