@@ -10,6 +10,7 @@ from cardwatch.functions.text import (
 )
 from cardwatch.functions.time import (
     date_from_groups,
+    from_micros,
     midnight,
     parse_feed_timestamp,
     seconds_between,
@@ -20,6 +21,7 @@ __all__ = [
     "amount_castable",
     "clean_amount",
     "date_from_groups",
+    "from_micros",
     "full_name",
     "midnight",
     "parse_feed_timestamp",

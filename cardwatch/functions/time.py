@@ -45,6 +45,13 @@ def to_micros(ts: ColumnOrName) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
 
 
+def from_micros(us: ColumnOrName) -> Column:
+    """The ``timestamp_ntz`` that ``to_micros`` turns into ``us``."""
+    seconds = (_col(us).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    none = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, seconds)
+
+
 def seconds_between(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Absolute distance in seconds, fractions kept."""
     return F.abs(F.timestamp_diff("MICROSECOND", _col(a), _col(b))) / F.lit(1_000_000.0)
