@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import seconds_between, to_micros, trim_key
@@ -89,8 +89,8 @@ def guessing_starts(
     positioned: DataFrame,
     keys: Sequence[str],
     span_seconds: int = 20 * 60,
-    min_rows: int = 4,
-    min_rejects: int = 3,
+    min_rows: int | Column = 4,
+    min_rejects: int | Column = 3,
 ) -> DataFrame:
     """Adds, per row as a chain start, the end of its longest qualifying chain
     (``end_rn``, null when none) with that chain's ``rows`` and ``rejects``."""
@@ -120,9 +120,15 @@ def flag_guessing(
     """Rows of ``tx`` flagged by the amount-guessing rule, with ``keys``.  A
     chain never exceeds the span, so each card is judged in pieces that overlap
     by it, and a busy card spreads over many tasks."""
+    tx, keys = in_pieces(tx, span_seconds * MICROS, bucket_seconds * MICROS), [*keys, "_bucket"]
+    return flag_placed(chain_positions(tx, keys), keys, span_seconds, min_rows, min_rejects).drop("_bucket")
+
+
+def flag_placed(pos: DataFrame, keys: Sequence[str], span_seconds: int, min_rows: int | Column, min_rejects: int | Column) -> DataFrame:
+    """The same for rows that ``chain_positions`` has placed in pieces, one of
+    ``keys``; whole runs may be missing.  The minima may be columns that are keys."""
     span_us = span_seconds * MICROS
-    tx, keys = in_pieces(tx, span_us, bucket_seconds * MICROS), [*keys, "_bucket"]
-    pos = guessing_starts(chain_positions(tx, keys), keys, span_seconds, min_rows, min_rejects)
+    pos = guessing_starts(pos, keys, span_seconds, min_rows, min_rejects)
     _, bwd, upto, after = _span_windows(keys, span_us)
     success = F.col("oper_result") == SUCCESS
     covered = F.max("end_rn").over(upto) >= F.col("rn")
@@ -140,7 +146,7 @@ def flag_guessing(
     reaches = F.col("_next").isNull() | (F.col("_next") > F.col("_first.t_us") + F.lit(span_us))
     is_end = success & (rows >= min_rows) & (rejects >= min_rejects) & reaches
     flagged = ((F.col("is_reject") == 1) & F.coalesce(F.col("_covered"), F.lit(False))) | F.coalesce(is_end, F.lit(False))
-    return pos.where(flagged & F.col("_home")).drop("_first", "_next", "_covered", "_t", "_bucket", "_home")
+    return pos.where(flagged & F.col("_home")).drop("_first", "_next", "_covered", "_t", "_home")
 
 
 def flag_city_changes(
@@ -152,6 +158,12 @@ def flag_city_changes(
     """Rows of ``rows`` (``keys``, ``trans_date``, non-null ``city``) that
     have a row of the same keys with another city at most ``window_seconds``
     away, earlier or later."""
+    return city_distances(rows, keys, window_seconds, bucket_seconds).drop("away_us")
+
+
+def city_distances(rows: DataFrame, keys: Sequence[str], window_seconds: int, bucket_seconds: int = 86400) -> DataFrame:
+    """The same rows with ``away_us``, the time to the nearest row in another
+    city."""
     w_us, b_us = window_seconds * MICROS, bucket_seconds * MICROS
     copies = in_pieces(rows, w_us, b_us)
     part = Window.partitionBy(*keys, "_bucket")
@@ -166,12 +178,12 @@ def flag_city_changes(
     marked = marked.withColumn("_prev_other", F.max("_start_lag").over(upto)).withColumn(
         "_next_other", F.min("_end_lead").over(back)
     )
-    near = (F.col("_t") - F.col("_prev_other") <= w_us) | (F.col("_next_other") - F.col("_t") <= w_us)
+    away = F.least(F.col("_t") - F.col("_prev_other"), F.col("_next_other") - F.col("_t"))
     # Of rows tied in time and city only the outermost see the other city.
     tied = Window.partitionBy(*keys, "_bucket", "_t", "city")
-    marked = marked.withColumn("_near", F.max(F.coalesce(near, F.lit(False))).over(tied))
-    return marked.where(F.col("_home") & F.col("_near")).drop(
-        "_near", "_t", "_bucket", "_home", "_start_lag", "_end_lead", "_prev_other", "_next_other"
+    marked = marked.withColumn("away_us", F.min(away).over(tied))
+    return marked.where(F.col("_home") & (F.col("away_us") <= w_us)).drop(
+        "_t", "_bucket", "_home", "_start_lag", "_end_lead", "_prev_other", "_next_other"
     )
 
 
