@@ -99,6 +99,26 @@ def load_transactions(staged: DataFrame, existing: DataFrame | None = None) -> T
     return TransactionLoad(fact, groups)
 
 
+def resent_changes(staged: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What files that were sent again change in the fact, and what they say twice.
+
+    The files apply in ``batch_order``: each replaces the stored row of an id, or adds
+    the id, unless it holds the id with several contents.  So an id ends with what
+    the last file says that names it with one content.  ``stored`` (the fact's columns
+    and ``load_date``) needs only rows whose id may be staged.
+
+    Returns one row per id that ends differently (``trans_id``, the rows ``old``, null
+    if added, and ``new``, and ``load_date``), and the contradictory ``trans_id`` and
+    ``batch_order``."""
+    lines = to_fact_columns(staged).groupBy("trans_id", "batch_order", "batch_date", F.struct(*TUPLE).alias("row")).agg(F.count(F.lit(1)).alias("lines"))
+    files = lines.groupBy("trans_id", "batch_order", "batch_date").agg(F.count(F.lit(1)).alias("contents"), F.min("row").alias("row"))
+    last = files.where("contents = 1").groupBy("trans_id").agg(F.max_by(F.struct("row", "batch_date"), "batch_order").alias("last"))
+    before = stored.select("trans_id", F.struct(*TUPLE).alias("old"), "load_date")
+    changes = last.join(before, "trans_id", "left").where(~F.col("last.row").eqNullSafe(F.col("old")))
+    changes = changes.select("trans_id", "old", F.col("last.row").alias("new"), F.coalesce("load_date", "last.batch_date").alias("load_date"))
+    return changes, files.where("contents > 1").select("trans_id", "batch_order")
+
+
 def load_blacklist(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Append staged blacklist batches to the blacklist fact; returns the fact
     with ``load_order`` per row (0 for rows stored before)."""

@@ -80,17 +80,23 @@ def pending_files(store: WarehouseStore, raw: RawInputs, dates: tuple[dt.date |
     return local_copy(found.join(order, "batch_date", "left").select("path", "feed", "batch_date", "valid", "chosen", "batch_order"))
 
 
+def rejected_rows(store: WarehouseStore, rows: DataFrame, feed: str, at: dt.datetime, **columns: Column) -> DataFrame:
+    """The rows in the form of ``rejected_rows``."""
+    given = {"feed": F.lit(feed), "source_file": F.lit(None), "raw_value": F.lit(None), "rejected_at": F.lit(at)} | columns
+    return rows.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in store.schema("rejected_rows").fields])
+
+
+def rejected_lines(store: WarehouseStore, raw: RawInputs, files: DataFrame, at: dt.datetime) -> DataFrame:
+    """The transaction lines of the files that can't be loaded."""
+    return rejected_rows(store, staging.quarantine_transactions(raw.transactions, files), "transactions", at, source_file=F.col("source_file"),
+                         key=F.col("transaction_id"), reason=F.col("reason"), raw_value=F.col("raw_value"))
+
+
 def _rejected(raw: RawInputs, files: DataFrame, load: TransactionLoad, terminals: DataFrame, at: dt.datetime, store: WarehouseStore) -> DataFrame:
     """Everything the pending files hold that isn't stored, with the reason."""
-    def of(rows: DataFrame, feed: str, **columns) -> DataFrame:
-        given = {"feed": F.lit(feed), "source_file": F.lit(None), "raw_value": F.lit(None), "rejected_at": F.lit(at)} | columns
-        return rows.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in store.schema("rejected_rows").fields])
-
-    lines = of(staging.quarantine_transactions(raw.transactions, files), "transactions", source_file=F.col("source_file"),
-               key=F.col("transaction_id"), reason=F.col("reason"), raw_value=F.col("raw_value"))
-    conflicts = of(load.conflicts, "transactions", key=F.col("trans_id"), reason=F.lit("id stored with other values"))
-    missing = of(terminals, "terminals", key=F.col("terminal_id"), reason=F.lit("id missing or in conflict"))
-    return lines.unionByName(conflicts).unionByName(missing)
+    conflicts = rejected_rows(store, load.conflicts, "transactions", at, key=F.col("trans_id"), reason=F.lit("id stored with other values"))
+    missing = rejected_rows(store, terminals, "terminals", at, key=F.col("terminal_id"), reason=F.lit("id missing or in conflict"))
+    return rejected_lines(store, raw, files, at).unionByName(conflicts).unionByName(missing)
 
 
 def _written(rows: DataFrame) -> DataFrame:
@@ -204,16 +210,23 @@ def true_up(spark: SparkSession, root: str, cutoff: dt.datetime, report_dt: dt.d
     A transaction's city is the one its terminal had that day, so terminals that
     moved later accuse nobody."""
     store = WarehouseStore(spark, root)
+    found = add_missed_hits(store, cutoff, report_dt)
+    store.commit()
+    return found
+
+
+def add_missed_hits(store: WarehouseStore, cutoff: dt.datetime, report_dt: dt.datetime) -> DataFrame:
+    """The work of ``true_up``, to be committed by the caller."""
     versions = Window.partitionBy("terminal_id")
     first = F.col("effective_from") == F.min("effective_from").over(versions)
     terminals = store.read("dim_terminals").withColumn("effective_from", F.when(first, F.lit(MIN_DATE)).otherwise(F.col("effective_from")))
     blacklist = store.read("fact_blacklist").withColumn("load_order", F.lit(0))
-    tx = rules.at_cutoffs(store.read("fact_transactions"), [cutoff]).withColumn("asof_date", F.to_date("trans_date"))
+    fact = store.read("fact_transactions").where(F.col("day") >= F.lit((cutoff - dt.timedelta(hours=1)).date()))
+    tx = rules.at_cutoffs(fact, [cutoff]).withColumn("asof_date", F.to_date("trans_date"))
     hits = rules.fraud_hits(tx, _lookups(store, blacklist, terminals), keep=("trans_id", "load_date")).drop("scenario").distinct()
     stored = store.read("report").select(*(F.col(c).alias("_" + c) for c in HIT_COLUMNS)).distinct()
     missed = hits.join(stored, [F.col(c).eqNullSafe(F.col("_" + c)) for c in HIT_COLUMNS], "left_anti")
     missed = missed.withColumnRenamed("load_date", "batch_date").withColumn("arrived_late", F.col("event_dt") < midnight("batch_date"))
     found = store.append("missed_hits", missed)
     store.append("report", rules.with_report_dt(found.select(*HIT_COLUMNS).distinct(), report_dt))
-    store.commit()
     return found

@@ -8,14 +8,16 @@ from the same tables.  One run at a time may write.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.operators.idfilter import NO_DAY
 from cardwatch.schemas import HIT_COLUMNS, WAREHOUSE_SCHEMAS
-from cardwatch.session import committed_folders
+from cardwatch.session import committed_folders, folders
 
 
 _TYPES = {"string": T.StringType(), "int": T.IntegerType(), "boolean": T.BooleanType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType()}
@@ -33,6 +35,7 @@ OWN_SCHEMAS = {
     "rejected_rows": T.StructType(_fields("feed string, source_file string, key string, reason string, raw_value string, rejected_at timestamp_ntz")),
     "violations": T.StructType(_fields("feed string, batch_date date, key_value string, rule string, column_name string")),
     "quarantine": T.StructType(_fields("source_file string, transaction_id string, reason string, raw_value string")),
+    "corrections": T.StructType(_fields("version string") + WAREHOUSE_SCHEMAS["fact_transactions"].fields + _fields("load_date date, corrected_at timestamp_ntz")),
     "transaction_filters": T.StructType([*_fields("day date, bucket int"), T.StructField("bits", T.BinaryType())]),
     "missed_hits": T.StructType(
         _fields("event_type string, trans_id string") + [f for f in WAREHOUSE_SCHEMAS["report"].fields if f.name in HIT_COLUMNS and f.name != "event_type"]
@@ -113,6 +116,19 @@ class WarehouseStore:
         self._folders[table].append(folder)
         return self._read(table, [folder])
 
+    def replace_days(self, table: str, days: list[dt.date], df: DataFrame) -> None:
+        """Put ``df`` in place of the rows of these days (``NO_DAY``: those without
+        one).  Files of other days stay where they are."""
+        column = PARTITIONED_BY[table]
+        gone = {f"{column}={'__HIVE_DEFAULT_PARTITION__' if day == NO_DAY else day}" for day in days}
+        kept = []
+        for folder in self._folders[table]:
+            run, _, part = folder.partition("/")
+            parts = [part] if part else folders(self.spark, f"{self.path(table)}/{run}", f"{column}=")
+            left = [f"{run}/{name}" for name in parts if name not in gone]
+            kept += [folder] if len(left) == len(parts) else left
+        self._folders[table] = [*kept, self._write(table, df)]
+
     def has_batch(self, stream: str, batch: int) -> bool:
         """Whether a commit holds what this batch of a stream has changed."""
         return self._done.get(_STREAM + stream, -1) >= batch

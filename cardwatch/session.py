@@ -24,13 +24,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def committed_folders(spark: SparkSession, base: str, prefix: str) -> list[str]:
     """Names of the folders in ``base`` that start with ``prefix`` and that a
     Spark job finished writing, on any storage that Spark can read."""
+    return folders(spark, base, prefix, holding="_SUCCESS")
+
+
+def folders(spark: SparkSession, base: str, prefix: str, holding: str = ".") -> list[str]:
+    """Names of the folders in ``base`` that start with ``prefix`` and have a file
+    called ``holding``."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(base)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(path):
         return []
     found = [status.getPath() for status in files.listStatus(path)]
-    return sorted(p.getName() for p in found if p.getName().startswith(prefix) and files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    return sorted(p.getName() for p in found if p.getName().startswith(prefix) and files.exists(jvm.org.apache.hadoop.fs.Path(p, holding)))
 
 
 def default_session(app: str = "cardwatch", master: str | None = None) -> SparkSession:
