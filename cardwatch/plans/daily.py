@@ -23,6 +23,7 @@ nightly case.  All changes become visible together at the end (see
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -50,19 +51,29 @@ def seed_marks(store: WarehouseStore) -> None:
         store.append("load_marks", store.spark.createDataFrame(missing, store.schema("load_marks")))
 
 
-def sync_bank(store: WarehouseStore, raw: RawInputs) -> None:
-    """Merge the bank extracts not applied yet, oldest first, into the three
-    histories, and stage the newest of them."""
+def undated_changes(log: DataFrame, name: str) -> DataFrame:
+    """The changes of a bank table that name no usable version date, as violations."""
+    return log.where("kind = 'changed_skipped'").select(
+        F.lit(name).alias("feed"), F.date_add(F.lit(MIN_DATE), F.col("snapshot_order")).alias("batch_date"),
+        F.col(BANK_DIMENSIONS[name].key).alias("key_value"), F.lit("no_version_date").alias("rule"), F.lit(None).cast("string").alias("column_name")).distinct()
+
+
+def sync_bank(store: WarehouseStore, raw: RawInputs, names: Sequence[str] = tuple(BANK_DIMENSIONS)) -> None:
+    """Merge the bank extracts not applied yet, oldest first, into their
+    histories, and stage the newest of them.  Changes without a usable version date
+    can't be merged and go to ``violations``."""
     ledger = store.read("loaded_files").where(F.col("feed").startswith("bank_")).select("feed", "batch_date").collect()
     applied = []
-    for name, spec in BANK_DIMENSIONS.items():
-        feed = "bank_" + name
+    for name in names:
+        spec, feed = BANK_DIMENSIONS[name], "bank_" + name
         days = {r[0] for r in raw.bank(name).select("snapshot_date").distinct().collect()} - {r.batch_date for r in ledger if r.feed == feed}
         if not days:
             continue
         extracts = raw.bank(name).where(F.col("snapshot_date").isin(*days))
         store.replace("stg_" + name, extracts.where(F.col("snapshot_date") == max(days)))
-        store.replace("dim_" + name, apply_snapshots(store.read("dim_" + name), bank_snapshots(extracts, spec), spec).dimension)
+        merged = apply_snapshots(store.read("dim_" + name), bank_snapshots(extracts, spec), spec)
+        store.replace("dim_" + name, merged.dimension)
+        store.append("violations", undated_changes(merged.log, name))
         applied += [(feed, feed, day, None) for day in sorted(days)]
     if applied:
         store.append("loaded_files", store.spark.createDataFrame(applied, store.schema("loaded_files")))
@@ -92,13 +103,6 @@ def rejected_lines(store: WarehouseStore, raw: RawInputs, files: DataFrame, at:
                          key=F.col("transaction_id"), reason=F.col("reason"), raw_value=F.col("raw_value"))
 
 
-def _rejected(raw: RawInputs, files: DataFrame, load: TransactionLoad, terminals: DataFrame, at: dt.datetime, store: WarehouseStore) -> DataFrame:
-    """Everything the pending files hold that isn't stored, with the reason."""
-    conflicts = rejected_rows(store, load.conflicts, "transactions", at, key=F.col("trans_id"), reason=F.lit("id stored with other values"))
-    missing = rejected_rows(store, terminals, "terminals", at, key=F.col("terminal_id"), reason=F.lit("id missing or in conflict"))
-    return rejected_lines(store, raw, files, at).unionByName(conflicts).unionByName(missing)
-
-
 def _written(rows: DataFrame) -> DataFrame:
     """The rows as stored in a new folder below the cluster's shared one."""
     folder = fresh_dir(rows.sparkSession, "load")
@@ -106,37 +110,52 @@ def _written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def load_files(store: WarehouseStore, raw: RawInputs, files: DataFrame, at: dt.datetime) -> None:
-    """Stage the pending files, append what is new to the facts, merge the
-    terminals, then set the marks and the ledger.  Of the landed lines only those
-    of the pending files are read, and of the fact only days that may hold one of
-    their ids."""
-    chosen = files.where("chosen")
+def _append_transactions(store: WarehouseStore, raw: RawInputs, files: DataFrame, dates: DataFrame, at: dt.datetime) -> None:
     # a few names for each pending day; the scan skips other files' lines by them
     lines = raw.transactions.where(F.col("source_file").isin([r["path"] for r in files.where("feed = 'transactions'").collect()]))
     raw = replace(raw, transactions=lines)
-    dates = F.broadcast(B.batch_calendar(chosen).select(F.col("batch_order").alias("load_order"), F.col("batch_date").alias("load_date")))
-
-    staged = store.replace("stg_transactions", staging.staged_transactions(raw.transactions, chosen))
+    staged = store.replace("stg_transactions", staging.staged_transactions(raw.transactions, files.where("chosen")))
     ids = staged.select(F.col("transaction_id").alias("trans_id"))
     stored = idfilter.on_days(store.read("fact_transactions"), idfilter.days_with(store.read("transaction_filters"), ids))
     # new rows and conflicts both come from the outcomes, which are worked out once
     outcomes = _written(load_transactions(staged, existing=stored.select(*FACT_COLUMNS)).groups)
     load = TransactionLoad(added_rows(outcomes), outcomes)
+    conflicts = rejected_rows(store, load.conflicts, "transactions", at, key=F.col("trans_id"), reason=F.lit("id stored with other values"))
+    store.append("rejected_rows", rejected_lines(store, raw, files, at).unionByName(conflicts))
     new = load.fact.join(dates, "load_order").withColumn("day", F.to_date("trans_date"))
+    store.append("transaction_filters", idfilter.build_filters(store.append("fact_transactions", new)))
 
+
+def _merge_terminals(store: WarehouseStore, raw: RawInputs, files: DataFrame, at: dt.datetime) -> None:
     # a workbook older than the last one merged would bring old addresses back
     merged = store.read("loaded_files").where("feed = 'terminals'").agg(F.max("batch_date")).first()[0]
     current = F.col("date") >= F.lit(merged or MIN_DATE)
-    terminals, bad_terminals = terminal_snapshots(store.replace("stg_terminals", staging.stage_terminals(raw.terminals, chosen)).where(current))
-    store.append("rejected_rows", _rejected(raw, files, load, bad_terminals, at, store))
-    store.append("transaction_filters", idfilter.build_filters(store.append("fact_transactions", new)))
+    terminals, bad = terminal_snapshots(store.replace("stg_terminals", staging.stage_terminals(raw.terminals, files.where("chosen"))).where(current))
+    store.append("rejected_rows", rejected_rows(store, bad, "terminals", at, key=F.col("terminal_id"), reason=F.lit("id missing or in conflict")))
     store.replace("dim_terminals", apply_snapshots(store.read("dim_terminals"), terminals, TERMINALS).dimension)
 
-    staged = store.replace("stg_blacklist", staging.stage_blacklist(raw.blacklist, chosen))
+
+def _append_blacklist(store: WarehouseStore, raw: RawInputs, files: DataFrame, dates: DataFrame) -> None:
+    staged = store.replace("stg_blacklist", staging.stage_blacklist(raw.blacklist, files.where("chosen")))
     entries = load_blacklist(staged, existing=store.read("fact_blacklist").select("passport_num", "entry_dt"))
     store.append("fact_blacklist", entries.where("load_order > 0").join(dates, "load_order"))
 
+
+def load_files(store: WarehouseStore, raw: RawInputs, files: DataFrame, at: dt.datetime) -> None:
+    """Stage the pending files, append what is new to the facts, merge the
+    terminals, then set the marks and the ledger.  Feeds without a pending file are
+    left alone.  Of the landed lines only those of the pending files are read, and of
+    the fact only days that may hold one of their ids."""
+    chosen = files.where("chosen")
+    feeds = {r["feed"] for r in files.select("feed").distinct().collect()}
+    dates = F.broadcast(B.batch_calendar(chosen).select(F.col("batch_order").alias("load_order"), F.col("batch_date").alias("load_date")))
+    if "transactions" in feeds:
+        _append_transactions(store, raw, files, dates, at)
+    if "terminals" in feeds:
+        _merge_terminals(store, raw, files, at)
+    if "blacklist" in feeds:
+        _append_blacklist(store, raw, files, dates)
+
     last = {r["feed"]: r["day"] for r in chosen.groupBy("feed").agg(F.max("batch_date").alias("day")).collect()}
     marks = {r["table_name"]: r["max_update_dt"] for r in store.read("load_marks").collect()}
     moved = [(t, dt.datetime.combine(last[t], dt.time()) if t in last else mark) for t, mark in marks.items()]
@@ -155,6 +174,14 @@ def _lookups(store: WarehouseStore, blacklist: DataFrame, terminals: DataFrame)
     return SimpleNamespace(owners=enrich.card_owners(*dims), owners_any_version=enrich.card_owners_any_version(*dims), blacklist=blacklist, terminals=terminals)
 
 
+def append_new_hits(store: WarehouseStore, hits: DataFrame, report: DataFrame, at: dt.datetime) -> None:
+    """Append each hit as often as its ``n`` exceeds its count in ``report``, the
+    stored rows that may equal one."""
+    have = report.groupBy(*(F.col(c).alias("_" + c) for c in HIT_COLUMNS)).agg(F.count("*").alias("have"))
+    more = hits.join(have, [F.col(c).eqNullSafe(F.col("_" + c)) for c in HIT_COLUMNS], "left").withColumn("n", F.col("n") - F.coalesce("have", F.lit(0)))
+    store.append("report", rules.with_report_dt(rules.repeated(more.where("n > 0")), at).orderBy("event_dt"))
+
+
 def report_dates(store: WarehouseStore, files: DataFrame, before: dt.datetime, at: dt.datetime) -> None:
     """Append the hits of the dates just loaded that the report lacks.
     ``before`` is the transactions mark from before the load."""
@@ -173,9 +200,7 @@ def report_dates(store: WarehouseStore, files: DataFrame, before: dt.datetime, a
     report = store.read("report")
     if cutoff is not None:
         report = report.where(F.col("event_dt") >= F.lit(cutoff))
-    have = report.groupBy(*(F.col(c).alias("_" + c) for c in HIT_COLUMNS)).agg(F.count("*").alias("have"))
-    more = hits.join(have, [F.col(c).eqNullSafe(F.col("_" + c)) for c in HIT_COLUMNS], "left").withColumn("n", F.col("n") - F.coalesce("have", F.lit(0)))
-    store.append("report", rules.with_report_dt(rules.repeated(more.where("n > 0")), at).orderBy("event_dt"))
+    append_new_hits(store, hits, report, at)
 
 
 def run_daily(spark: SparkSession, raw: RawInputs, root: str, report_dt: dt.datetime | None = None, last: dt.date | None = None,

@@ -127,19 +127,38 @@ def quarantine_transactions(spark: SparkSession, folder: str, root: str | None =
 # -- facts ---------------------------------------------------------------
 
 
-def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions fact after loading every chosen file, oldest first."""
-    return _wh(spark, folder).transactions.drop("load_order")
+def _opened(spark: SparkSession, root: str | None) -> WarehouseStore:
+    """The warehouse under ``root`` or a new one, with all tables and marks."""
+    store = WarehouseStore(spark, root or fresh_dir(spark, "warehouse"))
+    store.create_if_absent()
+    daily.seed_marks(store)
+    return store
+
+
+def _loaded(spark: SparkSession, folder: str, root: str | None, feed: str, table: str) -> DataFrame:
+    """Load the feed's files that the warehouse lacks, oldest date first, and
+    return the table as stored.  A second call adds nothing."""
+    store, raw = _opened(spark, root), _wh(spark, folder).raw
+    files = daily.pending_files(store, raw).where(F.col("feed") == feed)
+    if not files.isEmpty():
+        daily.load_files(store, raw, files, REPORT_DT)
+    store.commit()
+    return store.read(table).select(*WAREHOUSE_SCHEMAS[table].fieldNames())
+
 
+def load_transactions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored transactions fact after loading every chosen file."""
+    return _loaded(spark, folder, root, "transactions", "fact_transactions")
 
-def load_blacklist(spark: SparkSession, folder: str) -> DataFrame:
-    """The blacklist fact after loading every chosen workbook, oldest first."""
-    return _wh(spark, folder).blacklist.drop("load_order")
 
+def load_blacklist(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored blacklist fact after loading every chosen workbook."""
+    return _loaded(spark, folder, root, "blacklist", "fact_blacklist")
 
-def load_terminals(spark: SparkSession, folder: str) -> DataFrame:
-    """The terminal dimension after merging every chosen workbook."""
-    return _wh(spark, folder).terminals
+
+def load_terminals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored terminal dimension after merging every chosen workbook."""
+    return _loaded(spark, folder, root, "terminals", "dim_terminals")
 
 
 def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,9 +247,17 @@ def _history(spark, folder, name, null_safe=False) -> DataFrame:
     return dim.select(*spec.columns, *SCD2)
 
 
-def clients_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The clients type-2 history over all extracts."""
-    return _history(spark, folder, "clients")
+def _synced(spark: SparkSession, folder: str, root: str | None, names: list[str]) -> dict[str, DataFrame]:
+    """Merge the extracts that the warehouse lacks; returns the stored histories."""
+    store = _opened(spark, root)
+    daily.sync_bank(store, _wh(spark, folder).raw, names)
+    store.commit()
+    return {name: store.read("dim_" + name).select(*BANK_DIMENSIONS[name].columns, *SCD2) for name in names}
+
+
+def clients_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored clients type-2 history after merging every extract."""
+    return _synced(spark, folder, root, ["clients"])["clients"]
 
 
 def clients_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,23 +265,21 @@ def clients_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     return _history(spark, folder, "clients", null_safe=True)
 
 
-def accounts_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts type-2 history over all extracts."""
-    return _history(spark, folder, "accounts")
+def accounts_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored accounts type-2 history after merging every extract."""
+    return _synced(spark, folder, root, ["accounts"])["accounts"]
 
 
-def cards_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The cards type-2 history over all extracts."""
-    return _history(spark, folder, "cards")
+def cards_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored cards type-2 history after merging every extract."""
+    return _synced(spark, folder, root, ["cards"])["cards"]
 
 
-def sync_bank_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Versions of the three bank dimensions, stacked."""
+def sync_bank_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Versions of the three stored bank dimensions after merging every extract."""
     out = None
-    for name, spec in BANK_DIMENSIONS.items():
-        d = _history(spark, folder, name).select(
-            F.lit(name).alias("dimension"), F.col(spec.key).alias("natural_key"), *SCD2
-        )
+    for name, history in _synced(spark, folder, root, list(BANK_DIMENSIONS)).items():
+        d = history.select(F.lit(name).alias("dimension"), F.col(BANK_DIMENSIONS[name].key).alias("natural_key"), *SCD2)
         out = d if out is None else out.unionByName(d)
     return out
 
@@ -368,11 +393,7 @@ def check_constraints(spark: SparkSession, folder: str, root: str | None = None)
         extract = wh.raw.bank(name).distinct()
         parts.append(quality.key_and_length_violations(
             extract.withColumnRenamed("snapshot_date", "batch_date"), name, spec.stage_key, spec.limits))
-        log = wh.bank_result(name).log.where(F.col("kind") == "changed_skipped")
-        parts.append(log.select(
-            F.lit(name).alias("feed"), F.date_add(F.lit(MIN_DATE), F.col("snapshot_order")).alias("batch_date"),
-            F.col(spec.key).alias("key_value"), F.lit("no_version_date").alias("rule"),
-            F.lit(None).cast("string").alias("column_name")))
+        parts.append(daily.undated_changes(wh.bank_result(name).log, name))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -472,12 +493,15 @@ def report_evidence(spark: SparkSession, folder: str, cutoff=MONTH_START) -> Dat
     return hits.select("event_type", "event_dt", "passport", "fio", "phone", *of).distinct()
 
 
-def append_report(spark: SparkSession, folder: str,
-                  cutoffs=(dt.datetime(2026, 3, 20), dt.datetime(2026, 3, 10)), report_dt=REPORT_DT) -> DataFrame:
-    """The report after appending each cutoff's hits minus those stored."""
-    wh = _wh(spark, folder)
-    tx = rules.at_cutoffs(wh.transactions, list(cutoffs))
-    return rules.with_report_dt(rules.max_multiplicity(rules.fraud_hits(tx, wh)), report_dt)
+def append_report(spark: SparkSession, folder: str, cutoffs=(dt.datetime(2026, 3, 20), dt.datetime(2026, 3, 10)), report_dt=REPORT_DT,
+                  root: str | None = None) -> DataFrame:
+    """The stored report after appending each cutoff's hits minus those it has; a
+    second call adds nothing."""
+    store, wh = _opened(spark, root), _wh(spark, folder)
+    hits = rules.most_in_a_scenario(rules.fraud_hits(rules.at_cutoffs(wh.transactions, list(cutoffs)), wh))
+    daily.append_new_hits(store, hits, store.read("report"), report_dt)
+    store.commit()
+    return store.read("report")
 
 
 def daily_report(spark: SparkSession, folder: str, report_dt=REPORT_DT) -> DataFrame:
