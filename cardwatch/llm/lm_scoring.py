@@ -27,9 +27,9 @@ from cardwatch.llm.tables import small
 _PREVIOUS = 0.5
 #: Bytes of text in a block, and bytes of text whose counts are added up together.
 _BLOCK, _SHARE = 4 << 20, 8 << 20
-_FEW = 4096
 _ASKED = "block long, share long, ids binary, target binary, all binary"
-_SUMS = "block long, share long, target binary, all binary, vocabulary long, target_words long, all_words long"
+_SUMS = "block long, share long, target binary, all binary"
+_TOTALS = "vocabulary long, target_words long, all_words long"
 _SCORED = "doc long, n_words long, target_loss double, background_loss double"
 
 
@@ -62,9 +62,8 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _count(shares: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The counts of a block, a row for each share of the range of ids.  In a very
-    large corpus, which has more shares, rows without ids are left out, so that
-    the number of rows follows the number of words."""
+    """The counts of a block, a row for each share of the range of ids in which it
+    has any, so that there are never more rows than words."""
     edges = np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
@@ -76,7 +75,7 @@ def _count(shares: int) -> Callable[[tuple, pa.Table], pa.Table]:
         target = np.zeros(len(ids), np.int64)
         target[np.searchsorted(ids, seen)] = times
         cuts = [0, *np.searchsorted(ids, edges).tolist(), len(ids)]
-        parts = [(share, a, b) for share, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b or shares <= _FEW]
+        parts = [(share, a, b) for share, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         return pa.table({
             "block": pa.array([key[0].as_py()] * len(parts), pa.int64()),
             "share": pa.array([share for share, _, _ in parts], pa.int64()),
@@ -88,21 +87,29 @@ def _count(shares: int) -> Callable[[tuple, pa.Table], pa.Table]:
     return count
 
 
+def _ids(table: pa.Table) -> list[np.ndarray]:
+    return [np.cumsum(_unpack(p.as_py()), dtype=np.uint64) for p in table.column("ids")]
+
+
 def _add_up(key: tuple, table: pa.Table) -> pa.Table:
-    """For each block the sums, over all blocks, of the ids that it has; with
-    the number of different words in this share and how often they occur."""
-    parts = [np.cumsum(_unpack(p.as_py()), dtype=np.uint64) for p in table.column("ids")]
+    """For each block the sums, over all blocks, of the ids that it has."""
+    parts = _ids(table)
     ids, place = np.unique(np.concatenate(parts), return_inverse=True)
     cuts = np.cumsum([len(p) for p in parts])[:-1]
-    is_word = (ids & np.uint64(1)).astype(bool)
-    sums, words = {}, {}
+    sums = {}
     for name in ("target", "all"):
         counts = np.concatenate([_unpack(p.as_py()) for p in table.column(name)])
         total = np.bincount(place, counts, len(ids))
-        words[name] = int(total[is_word].sum())
         sums[name] = pa.array([_pack(p) for p in np.split(total[place], cuts)], pa.binary())
-    same = [pa.array([n] * len(parts), pa.int64()) for n in (int(is_word.sum()), words["target"], words["all"])]
-    return pa.table([table.column("block"), table.column("share"), sums["target"], sums["all"], *same], names=["block", "share", "target", "all", "vocabulary", "target_words", "all_words"])
+    return pa.table([table.column("block"), table.column("share"), sums["target"], sums["all"]], names=["block", "share", "target", "all"])
+
+
+def _total(key: tuple, table: pa.Table) -> pa.Table:
+    """How many different words a share has, and how often they occur."""
+    words = [p & np.uint64(1) > 0 for p in _ids(table)]
+    different = len(np.unique(np.concatenate([p[w] for p, w in zip(_ids(table), words)])))
+    occur = [sum(int(_unpack(p.as_py())[w].sum()) for p, w in zip(table.column(name), words)) for name in ("target", "all")]
+    return pa.table({name: pa.array([n], pa.int64()) for name, n in zip(("vocabulary", "target_words", "all_words"), (different, *occur))})
 
 
 def _in_text(ids: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -111,7 +118,7 @@ def _in_text(ids: np.ndarray, row: np.ndarray) -> np.ndarray:
     return n[place]
 
 
-def _score(shares: int, table: pa.Table, sums: pa.Table) -> pa.Table:
+def _score(table: pa.Table, sums: pa.Table) -> pa.Table:
     """The losses of a block's documents.  A word's probability after the one
     before it is interpolated with that of the word alone, which is smoothed
     over the whole vocabulary."""
@@ -123,8 +130,8 @@ def _score(shares: int, table: pa.Table, sums: pa.Table) -> pa.Table:
     row = np.repeat(np.arange(len(n)), n)
     own_word, own_pair = _in_text(word, row), _in_text(pair, row[inner])
     listed, sums, losses = table.column("target").to_numpy().astype(np.int64), sums.sort_by("share"), []
-    # Ids are dealt out evenly, so shares in which the block has none are like the others.
-    vocabulary, *both = (sum(sums.column(c).to_pylist()) * shares // max(1, len(sums)) for c in ("vocabulary", "target_words", "all_words"))
+    # The same in every row; a block without rows has no words to score.
+    vocabulary, *both = (sums.column(c)[0].as_py() if len(sums) else 0 for c in ("vocabulary", "target_words", "all_words"))
     # What both models have seen without the document itself.
     seen = {"target": both[0] - listed * n, "all": both[1] - n}
     total = np.where(seen["target"] > 0, seen["target"], seen["all"])
@@ -158,7 +165,8 @@ def score_likeness(documents: DataFrame, target: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc", "text"), F.lit(size // _BLOCK + 1)).alias("block")
     marked = tx.keyed(documents).join(small(chosen, 2_000_000), F.col("doc") == F.col("_id"), "left")
     blocks = marked.select("doc", "text", F.col("_id").isNotNull().alias("target"), block).groupBy("block")
-    shares = size // _SHARE + 1
-    sums = blocks.applyInArrow(_count(shares), _ASKED).groupBy("share").applyInArrow(_add_up, _SUMS)
-    scored = blocks.cogroup(sums.groupBy("block")).applyInArrow(lambda table, sums: _score(shares, table, sums), _SCORED)
+    counts = blocks.applyInArrow(_count(size // _SHARE + 1), _ASKED).groupBy("share")
+    totals = counts.applyInArrow(_total, _TOTALS).agg(*(F.sum(c).alias(c) for c in ("vocabulary", "target_words", "all_words")))
+    sums = counts.applyInArrow(_add_up, _SUMS).crossJoin(F.broadcast(totals))
+    scored = blocks.cogroup(sums.groupBy("block")).applyInArrow(_score, _SCORED)
     return scored.select(tx.doc_id(), "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from cardwatch.llm import lm_scoring
 from cardwatch.llm.lm_scoring import score_likeness
 
 
@@ -49,6 +50,16 @@ def test_equals_plain_models(spark):
     assert sum(got[i] < 0 for i in range(100, 200, 2)) > 45 and sum(got[i] > 0 for i in range(101, 200, 2)) > 45
 
 
+def test_equals_plain_models_with_more_shares_than_ids(spark, monkeypatch):
+    """As in a very large corpus, most shares have no id of a block."""
+    monkeypatch.setattr(lm_scoring, "_SHARE", 1)
+    pick = random.Random(5)
+    rows = [(i, " ".join(pick.choices(["sun", "sea", "tax", "law", "court"], k=pick.randint(1, 40)))) for i in range(100)]
+    target = spark.createDataFrame([(i,) for i in range(30)], "doc_id long")
+    got = {r.doc_id: r.score for r in score_likeness(spark.createDataFrame(rows, "doc_id long, text string"), target).collect()}
+    assert sum(len(text) for _, text in rows) > 5000 and got == pytest.approx(plain_scores(rows, set(range(30))), abs=1e-6)
+
+
 def test_large_vocabulary_keeps_words_and_pairs_apart(spark):
     pick = random.Random(4)
     # 400,000 different words and over a million different pairs, in several blocks
