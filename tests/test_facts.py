@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from cardwatch.operators.facts import load_blacklist, load_transactions
+from cardwatch.operators.facts import load_blacklist, load_transactions, repeated_ids
 
 SCHEMA = ("transaction_id string, transaction_date timestamp_ntz, amount decimal(18,2), card_num string, "
           "oper_type string, oper_result string, terminal string, batch_order int")
@@ -45,3 +45,9 @@ def test_blacklist_pairs_added_by_first_batch_only(spark):
     staged = spark.createDataFrame(rows, "passport string, date date, batch_order int")
     got = sorted((r["passport_num"], r["entry_dt"], r["load_order"]) for r in load_blacklist(staged).collect())
     assert got == [("P1", dt.date(2026, 3, 1), 1), ("P1", dt.date(2026, 3, 1), 1), ("P1", dt.date(2026, 3, 2), 2), ("P2", None, 1)]
+
+
+def test_stored_ids_that_come_again_are_named_once(spark):
+    staged = spark.createDataFrame([_row("1", T1, 10, 2), _row("1", T2, 11, 2), _row("3", T1, 10, 2)], SCHEMA)
+    stored = _load(spark, [_row("1", T1, 10, 1), _row("2", T1, 10, 1)]).fact
+    assert [r.trans_id for r in repeated_ids(staged, stored).collect()] == ["1"]
