@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from cardwatch.operators.sequences import flag_city_changes, flag_guessing, number_by_card
+from cardwatch.operators.sequences import city_pairs, flag_city_changes, flag_guessing, number_by_card
 
 BASE = dt.datetime(2026, 3, 5, 0, 0)
 GUESS_SCHEMA = "scenario int, card string, trans_id string, trans_date timestamp_ntz, amt decimal(18,2), oper_result string"
@@ -130,3 +130,12 @@ def test_cards_are_numbered_across_days(spark):
     for card in ("1", "2"):
         own = sorted((r for r in rows if r[1].strip() == card), key=lambda r: (r[2] is None, r[2] or BASE, r[0]))
         assert [got[r[0]] for r in own] == list(range(1, len(own) + 1))
+
+
+def test_pairs_match_brute_force(spark):
+    rng = random.Random(13)
+    rows = [(rng.choice("pqr"), f"{i:03d}", BASE + dt.timedelta(seconds=rng.randrange(0, 3 * 86400, 600)), rng.choice("ABBB"), rng.random() < 0.7) for i in range(300)]
+    pairs = city_pairs(spark.createDataFrame(rows, "passport string, trans_id string, trans_date timestamp_ntz, city string, in_scope boolean"))
+    expected = {(a[1], b[1]) for a in rows for b in rows
+                if a[0] == b[0] and a[1] < b[1] and a[3] != b[3] and abs((a[2] - b[2]).total_seconds()) <= 3600 and (a[4] or b[4])}
+    assert sorted((r["trans_id_a"], r["trans_id_b"]) for r in pairs.collect()) == sorted(expected) and expected
