@@ -85,9 +85,10 @@ def transaction_key_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Lines repeated within one file, with their number of copies."""
+    """Lines repeated within one file, with their number of copies.  Few lines are
+    repeated, so they are dealt out before they are counted."""
     return (
-        lines.groupBy("source_file", *RAW_LINE)
+        lines.repartition("transaction_id", "transaction_date", "source_file").groupBy("source_file", *RAW_LINE)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")
     )
