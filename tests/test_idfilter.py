@@ -15,3 +15,9 @@ def test_only_days_that_hold_an_id_are_found(spark):
     assert days_with(filters, ids("late")) == [NO_DAY]
     assert days_with(filters, ids("new", None)) == days_with(filters.limit(0), ids("late")) == []
     assert on_days(fact, [DAY[1], NO_DAY]).count() == 5001 and on_days(fact, []).isEmpty()
+
+
+def test_a_first_load_does_not_read_its_rows_for_filters(spark):
+    filters = spark.createDataFrame([], "day date, bucket int, bits binary")
+    unread = spark.range(1).selectExpr("cast(raise_error('read') as string) as trans_id")
+    assert days_with(filters, unread) == []
