@@ -11,3 +11,12 @@ def test_partitions_grow_with_the_rows(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == "50"
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "3m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+def test_large_parts_are_made_smaller(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", str(1 << 20))
+    fit_session(session, 1)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+    assert session.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == str(1 << 20)
