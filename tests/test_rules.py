@@ -116,3 +116,14 @@ def test_city_pairs(spark):
     got = city_pairs(spark.createDataFrame(rows, "passport string, trans_id string, trans_date timestamp_ntz, city string, in_scope boolean"))
     near = lambda a, b: a[0] == b[0] and a[1] < b[1] and a[3] != b[3] and abs(a[2] - b[2]) <= dt.timedelta(hours=1) and (a[4] or b[4])
     assert sorted((r.trans_id_a, r.trans_id_b) for r in got.collect()) == sorted((a[1], b[1]) for a in rows for b in rows if near(a, b))
+
+
+def test_only_flagged_transactions_meet_the_owners_of_a_guessed_card(spark):
+    tx = spark.createDataFrame(
+        [(f"{card}{n}", AT(5, 1, n), card, Decimal(9 - n), "SUCCESS" if n == 3 else "REJECT", True, 0) for card in "AB" for n in range(4)],
+        "trans_id string, trans_date timestamp_ntz, card_num string, amt decimal(18,2), oper_result string, in_scope boolean, scenario int")
+    owners = spark.createDataFrame([("A", "p1", "a", "1")], "card_key string, passport_num string, fio string, phone string")
+    hits = rules.guessing_hits(tx, owners)
+    assert _hits(hits) == [(5, 1, "p1")] * 4
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and plan.index("Join") < plan.index("Window")
